@@ -116,8 +116,10 @@ def store_totals(frame: DataFrame) -> DataFrame:
         "store_id",
         "dbkey",
         F.aggregate(
-            "items", F.lit(0).cast("decimal(28,2)"), lambda acc, x: acc + F.coalesce(x["sales"], F.lit(0))
-        ).cast("decimal(28,2)").alias("total_sales"),
+            "items",
+            F.lit(0).cast("decimal(28,2)"),
+            lambda acc, x: (acc + F.coalesce(x["sales"], F.lit(0))).cast("decimal(28,2)"),
+        ).alias("total_sales"),
         F.aggregate("items", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["space"], F.lit(0.0))).alias("total_space"),
     )
 

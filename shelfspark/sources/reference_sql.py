@@ -81,7 +81,7 @@ def canonical_sql(x: str, alias_table: str) -> str:
     return f"coalesce({alias_table}.brand, {_squeeze(x)})"
 
 
-ITEM_MASTER_CTE = ALIASES_CTE + f""",
+ITEM_MASTER_BODY = f"""
 _item_trim AS (SELECT *, regexp_replace(width_text, '^\\s+|\\s+$', '', 'g') AS wt FROM item_dims),
 item_master AS (
   SELECT i.upc, {canonical_sql('i.brand', 'a')} AS brand,
@@ -89,6 +89,8 @@ item_master AS (
          i.item_desc
   FROM _item_trim i LEFT JOIN _aliases a ON a.alias = {_squeeze('i.brand')})"""
 
+ITEM_MASTER_CTE = ALIASES_CTE + "," + ITEM_MASTER_BODY
+
 BRAND_SPACE_CTE = LISTING_LINES_CTE + "," + ITEM_MASTER_CTE + """,
 linear_space AS (
   SELECT l.file, l.page, l.row_no, l.dbkey, l.upc, m.brand, l.facings, m.width, l.facings * m.width AS linear_space
@@ -122,7 +124,7 @@ def _blank(x: str) -> str:
     return f"(CASE WHEN trim({x}) <> '' THEN trim({x}) END)"
 
 
-WORKBOOK_CTE = ALIASES_CTE + "," + SHEET_ROUTING_CTE + f""",
+WORKBOOK_BODY = SHEET_ROUTING_CTE + f""",
 _layout AS (
   SELECT r.*, h.cells AS header,
          CAST(sum(CASE WHEN r.role = 'brand' THEN 1 ELSE 0 END) OVER (PARTITION BY r.file) AS INTEGER) AS brand_sheets
@@ -186,6 +188,8 @@ store_sales_share AS (
               THEN CAST(sales AS DOUBLE) / CAST(sum(sales) OVER (PARTITION BY store_id) AS DOUBLE) END AS sales_share
   FROM store_sales)"""
 
+WORKBOOK_CTE = ALIASES_CTE + "," + WORKBOOK_BODY
+
 ASSIGNMENTS_CTE = """
 store_assignments AS (
   SELECT DISTINCT store_number AS store_id, dbkey, desc9 AS state, pog_name AS pog FROM store_pogs
