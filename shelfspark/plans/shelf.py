@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.config import ShelfConfig
@@ -56,7 +57,9 @@ class ShelfAnalysis:
 
     @cached_property
     def brand_space(self) -> DataFrame:
-        return space.brand_space(self.linear_space)
+        """Persisted: one row per planogram and brand, read by the brand list,
+        the metrics and the unplaced-assignment check."""
+        return space.brand_space(self.linear_space).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def workbooks(self) -> SalesWorkbooks:
@@ -64,7 +67,8 @@ class ShelfAnalysis:
 
     @cached_property
     def kept_sales_rows(self) -> DataFrame:
-        return self.workbooks.kept_rows()
+        """Persisted: both the store sales and the store attributes come from these rows."""
+        return self.workbooks.kept_rows().persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def store_sales(self) -> DataFrame:
@@ -76,7 +80,8 @@ class ShelfAnalysis:
 
     @cached_property
     def sales_share(self) -> DataFrame:
-        return store_sales_share(self.store_sales)
+        """Persisted: one row per store and brand, read by the brand list and the metrics."""
+        return store_sales_share(self.store_sales).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -94,6 +99,12 @@ class ShelfAnalysis:
             store_rows(self.assignments), self.sales_share, self.brand_space, self.store_attributes, self.brands
         )
 
+    def release(self) -> None:
+        """Drop the persisted intermediate tables of this analysis."""
+        for name in ("brand_space", "kept_sales_rows", "sales_share"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def brand_metrics(self) -> DataFrame:
         return metrics.brand_metrics(self.frame)

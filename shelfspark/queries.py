@@ -298,3 +298,101 @@ def store_sales_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def first_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """The first store list rows by store number, the same on every run."""
     return lookups.first_rows_by_store(RawInputs(spark, folder).store_pogs, FIRST_ROWS)
+
+
+# segmentation -----------------------------------------------------------------
+SILHOUETTE_SAMPLE_SIZE = 20000
+
+
+def segmentation(spark: SparkSession, folder: str, variant: str = "pca"):
+    from shelfspark.plans.segmentation import Segmentation
+
+    return Segmentation(analysis(spark, folder), variant)
+
+
+def share_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store row, the sales-share vector segmentation works on."""
+    return segmentation(spark, folder).features
+
+
+def minmax_scaled_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales shares scaled to [0, 1] per brand across store rows."""
+    from shelfspark.operators.segment import minmax_long
+
+    a = analysis(spark, folder)
+    return minmax_long(segmentation(spark, folder).features, a.brands)
+
+
+def pca_variance_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative percent of variance explained by successive principal components."""
+    from shelfspark.operators.segment import variance_curve
+
+    return variance_curve(segmentation(spark, folder).pca, spark)
+
+
+def pca_store_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Two principal-component scores of each store row."""
+    return segmentation(spark, folder).scores
+
+
+def kmeans_sse_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means cost for k = 1..25 on the PCA scores, the elbow marked."""
+    return segmentation(spark, folder).sse_curve()
+
+
+def kmeans_store_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means clusters of the PCA scores at the elbow k, numbered by centroid."""
+    return segmentation(spark, folder).cluster_table()
+
+
+def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean silhouette of the k-means store clusters."""
+    return segmentation(spark, folder).cluster_silhouette()
+
+
+def silhouette_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean silhouette of share vectors grouped by geography."""
+    from shelfspark.operators.segment import silhouette
+    from shelfspark.plans.segmentation import geography_points
+
+    return silhouette(geography_points(analysis(spark, folder))).select("groups", "points", "silhouette")
+
+
+def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """Geography silhouette estimated from a hash-chosen sample scored against all points."""
+    from shelfspark.operators.segment import hash_sample, silhouette
+    from shelfspark.plans.segmentation import geography_points
+
+    points = geography_points(analysis(spark, folder))
+    result = silhouette(points, queries=hash_sample(points, SILHOUETTE_SAMPLE_SIZE))
+    return result.select(
+        "groups", "points", "scored", (F.col("scored") < F.col("points")).alias("sampled"), "silhouette"
+    )
+
+
+def segment_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store segments: two principal components and k-means at the elbow."""
+    return segmentation(spark, folder).segments
+
+
+def segment_raw_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Store segments by k-means directly on the sales-share vectors."""
+    return segmentation(spark, folder, "raw").segments
+
+
+def segment_scaled_pca(spark: SparkSession, folder: str) -> DataFrame:
+    """Store segments after min-max scaling, two principal components and k-means."""
+    return segmentation(spark, folder, "scaled_pca").segments
+
+
+def master_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every brand metrics row with its store row's cluster."""
+    seg = segmentation(spark, folder)
+    return reports.master_report(seg.analysis.frame, seg.segments)
+
+
+def radar_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Radar chart points of cohort store rows, one alphabetical spoke per brand."""
+    seg = segmentation(spark, folder)
+    a = seg.analysis
+    return reports.radar_report(a.recommendations("cohort"), seg.segments, len(a.brands))

@@ -54,16 +54,17 @@ def page_rows(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_tole
         .withColumn("starts_row", F.when(F.col("y") - F.lag("y").over(order) > F.lit(row_tolerance), 1).otherwise(0))
         .withColumn("row_no", F.sum("starts_row").over(running).cast("int"))
     )
-    cells = F.transform(
-        F.sequence(F.lit(1), F.lit(n_cols)),
-        lambda c: F.array_join(
-            F.transform(F.filter(F.col("words"), lambda w: w["col"] == c), lambda w: w["text"]), " "
-        ),
-    )
+    # One native aggregate per column: the column's words sorted by (x0, text)
+    # and joined by spaces; an empty column joins to ''. No Python and no
+    # interpreted lambdas run per row.
+    cells = [
+        F.concat_ws(" ", F.sort_array(F.collect_list(F.when(F.col("col") == c, F.struct("x0", "text"))))["text"])
+        for c in range(1, n_cols + 1)
+    ]
     return (
         tagged.groupBy("file", "page", "row_no")
-        .agg(F.array_sort(F.collect_list(F.struct("col", "x0", "text"))).alias("words"))
-        .select("file", "page", "row_no", cells.alias("cells"))
+        .agg(*[cell.alias(f"c{i}") for i, cell in enumerate(cells, start=1)])
+        .select("file", "page", "row_no", F.array(*[F.col(f"c{i}") for i in range(1, n_cols + 1)]).alias("cells"))
     )
 
 
