@@ -233,7 +233,12 @@ def _fit_one(vec: DataFrame, k: int, seed: int, max_iter: int, attempts: int = 5
     return last
 
 
-def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter: int = 300, parallelism: int = 4):
+# Points per partition of the k-means input: each Lloyd iteration is one
+# Spark job, so small point sets run in few tasks and large ones spread out.
+POINTS_PER_PARTITION = 1_000_000
+
+
+def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter: int = 300, parallelism: int = 8):
     """Cost curve of k-means for k = 1 .. min(k_max, distinct points).
 
     ``points`` has an array column ``x``. It is checkpointed to the shared
@@ -243,6 +248,8 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
     Returns (curve rows [(k, sse)], fits by k, checkpointed points).
     """
     pts = points.checkpoint(eager=True)
+    n = pts.count()
+    pts = pts.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION)))
     distinct = pts.select("x").distinct().count()
     k_hi = min(k_max, distinct)
     curve = []
@@ -331,9 +338,10 @@ def silhouette(points: DataFrame, queries: DataFrame | None = None, block_size:
     a = b = 0. Returns one row (groups, points, scored, silhouette), the
     silhouette NULL with fewer than two groups.
     """
-    spark = points.sparkSession
+    # Persisted: the point set is counted, sized into blocks and read twice.
+    points = points.persist()
     n = points.count()
-    queries = points if queries is None else queries
+    queries = points if queries is None else queries.persist()
     nq = queries.count()
     rb = max(1, math.ceil(n / block_size))
     qb = max(1, math.ceil(nq / block_size))

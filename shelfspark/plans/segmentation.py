@@ -123,9 +123,10 @@ class Segmentation:
 
 
 def geography_points(analysis: ShelfAnalysis) -> DataFrame:
-    """Share vectors grouped by the store's geography: (k1, k2, grp, x)."""
-    feats = segment.share_features(analysis.frame, analysis.brands)
-    geo = analysis.frame.select("store_id", "dbkey", "geography")
-    return feats.join(geo, ["store_id", "dbkey"]).select(
-        F.col("store_id").alias("k1"), F.col("dbkey").alias("k2"), F.col("geography").alias("grp"), F.col("features").alias("x")
+    """Share vectors grouped by the store's geography: (k1, k2, grp, x), one projection of the store-row frame."""
+    return analysis.frame.select(
+        F.col("store_id").alias("k1"),
+        F.col("dbkey").alias("k2"),
+        F.col("geography").alias("grp"),
+        F.transform("items", lambda x: F.coalesce(x["sales_share"], F.lit(0.0))).alias("x"),
     )

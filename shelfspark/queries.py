@@ -396,3 +396,98 @@ def radar_report(spark: SparkSession, folder: str) -> DataFrame:
     seg = segmentation(spark, folder)
     a = seg.analysis
     return reports.radar_report(a.recommendations("cohort"), seg.segments, len(a.brands))
+
+
+# jobs that write ------------------------------------------------------------
+def store_brand_table_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Extraction job: writes listing lines, brand space, store sales, stores,
+    store planogram and brand metrics tables; returns brand metrics as written."""
+    from shelfspark.plans.jobs import build_store_brand_tables, default_output
+
+    a = analysis(spark, folder)
+    out = default_output(spark, "store_brand_tables", folder)
+    return build_store_brand_tables(a, out)["brand_metrics"]
+
+
+def shelf_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole analysis job: metrics, segments, recommendations and the four
+    reports written; returns the store recommendation table as written."""
+    from shelfspark.plans.jobs import default_output, run_shelf_analysis
+
+    return run_shelf_analysis(analysis(spark, folder), default_output(spark, "shelf_analysis", folder))
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the four reports, each to its own folder; returns rows and columns written per report."""
+    from shelfspark.plans.jobs import analysis_reports, default_output, export_reports
+
+    seg = segmentation(spark, folder)
+    frames = analysis_reports(seg.analysis, seg.segments)
+    return export_reports(frames, default_output(spark, "reports", folder))
+
+
+def cluster_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the master report split into one folder per cluster; returns rows per cluster."""
+    from shelfspark.plans.jobs import default_output, export_by_cluster
+
+    return export_by_cluster(master_report(spark, folder), default_output(spark, "master_by_cluster", folder))
+
+
+def brand_measures_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide store table with one '<BRAND> <measure>' column per brand and measure."""
+    from shelfspark.plans.jobs import brand_measures_wide as wide
+
+    return wide(analysis(spark, folder))
+
+
+# The wide table's key columns kept by the column-pattern selection.
+WIDE_KEY_COLUMNS = ["store_id", "dbkey", "geography", "price_zone", "state", "pog"]
+INDEX_COLUMN_PATTERN = "Index"
+TOTAL_COLUMN_PATTERN = "TOTAL"
+
+
+def brand_columns_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand index columns of the wide table: keep names matching 'Index', drop names matching 'TOTAL'."""
+    from shelfspark.operators.reshape import select_matching
+
+    wide = brand_measures_wide(spark, folder)
+    return select_matching(wide, include=INDEX_COLUMN_PATTERN, exclude=TOTAL_COLUMN_PATTERN, keep=WIDE_KEY_COLUMNS)
+
+
+def assignment_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates a typed assignments table (20-character text), appends the
+    store list rows that fit, reports refused rows, and reads the table back."""
+    import uuid
+
+    from shelfspark.session import work_path
+    from shelfspark.sources.catalog_tables import append_assignments, create_assignment_table
+
+    name = f"store_assignments_{uuid.uuid4().hex[:12]}"
+    location = work_path(spark, "assignment_tables", name)
+    create_assignment_table(spark, name, location)
+    append_assignments(spark, name, store_assignments(RawInputs(spark, folder).store_pogs))
+    return spark.table(name).select("store_id", "dbkey", "state", "pog")
+
+
+def planogram_space_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the planogram word boxes and keeps brand space per planogram
+    current; returns the table once all available rows are processed."""
+    from shelfspark.plans.jobs import default_output
+    from shelfspark.streaming.space_stream import PlanogramSpaceStream
+
+    raw = RawInputs(spark, folder)
+    job = PlanogramSpaceStream(spark, default_output(spark, "space_stream", folder), raw.item_dims, raw.brand_aliases)
+    return job.run(folder, file_glob="pog_words.parquet")
+
+
+def brand_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams all five inputs and merges brand metrics into a kept table by
+    key; returns the kept table once all available rows are processed."""
+    from shelfspark.plans.jobs import default_output
+    from shelfspark.sources.tables import RAW_TABLES
+    from shelfspark.streaming.metrics_upsert import BrandMetricsUpsert
+
+    raw = RawInputs(spark, folder)
+    schemas = {t: raw.table(t).schema for t in RAW_TABLES}
+    job = BrandMetricsUpsert(spark, default_output(spark, "metrics_upsert", folder), schemas, CATEGORY)
+    return job.run(folder)

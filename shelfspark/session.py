@@ -40,16 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, written intermediate tables and stream state live here so
-    that they survive the loss of any executor. The setting must name a
-    shared file system on a cluster; it is never replaced by a local
-    temporary folder.
+    that they survive the loss of any executor, and a restarted job finds its
+    stream checkpoints again. The setting must name a shared file system on a
+    cluster; it is never replaced by a local temporary folder. When only
+    ``SparkContext.setCheckpointDir`` was called, that folder is used.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if conf:
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(conf)
-            path = spark.sparkContext.getCheckpointDir()
+        return conf
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder that every "

@@ -78,9 +78,22 @@ def unkeyed_files(words: DataFrame) -> DataFrame:
     return file_keys(words).where(F.col("dbkey").isNull()).select("file")
 
 
-def _cell_under(header_name: str):
-    pos = F.array_position(F.col("header"), header_name)
-    return F.try_element_at(F.col("cells"), F.nullif(pos, F.lit(0)).cast("int"))
+# A row's place in its file packed into one long, (page, row_no) order kept,
+# so that "earliest row" is a plain min() that hash aggregation handles.
+_ROW_BITS = 32
+
+
+def _position(page, row_no):
+    return F.shiftleft(F.col(page).cast("long"), _ROW_BITS) + F.col(row_no).cast("long")
+
+
+def _cell_at(index_col: str):
+    return F.try_element_at(F.col("cells"), F.col(index_col))
+
+
+def _header_index(name: str):
+    pos = F.array_position(F.col("cells"), name)
+    return F.nullif(pos, F.lit(0)).cast("int")
 
 
 def listing_lines(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_tolerance: float = ROW_TOLERANCE) -> DataFrame:
@@ -93,24 +106,39 @@ def listing_lines(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_
     'Long Description'); a missing header gives NULL. ``facings`` is NULL
     unless the cell is a decimal number. Files without a key give no rows.
     Text is kept as printed.
+
+    Plan: the de-duplication groups on (file, cells), which spreads even a
+    chain-wide file over all tasks; the header is the per-file minimum of the
+    de-duplicated rows (partially aggregated), joined back as a table with
+    one row per file that adaptive execution broadcasts when it is small.
     """
-    keyed = words.where(planogram_key("file").isNotNull())
-    rows = page_rows(keyed, separators, row_tolerance)
-    complete = rows.where(F.forall("cells", lambda c: c != F.lit("")))
-    firsts = complete.groupBy("file", "cells").agg(F.min(F.struct("page", "row_no")).alias("pos"))
-    headers = complete.groupBy("file").agg(F.min(F.struct("page", "row_no", "cells")).alias("first"))
-    headers = headers.select("file", F.col("first.cells").alias("header"))
-    facings = _cell_under(FACINGS_HEADER)
+    rows = page_rows(words, separators, row_tolerance)
+    # The key test runs on rebuilt rows, not on every word.
+    complete = rows.where(planogram_key("file").isNotNull() & F.forall("cells", lambda c: c != F.lit(""))).select(
+        "file", "cells", _position("page", "row_no").alias("pos")
+    )
+    # Every later step reads the de-duplicated rows, so the row rebuilding runs
+    # once and its shuffle output is reused by the header branch.
+    firsts = complete.groupBy("file", "cells").agg(F.min("pos").alias("pos"))
+    header_pos = firsts.groupBy("file").agg(F.min("pos").alias("pos"))
+    headers = firsts.join(header_pos, ["file", "pos"]).select(
+        "file",
+        F.col("pos").alias("header_pos"),
+        _header_index(UPC_HEADER).alias("upc_at"),
+        _header_index(FACINGS_HEADER).alias("facings_at"),
+        _header_index(DESCRIPTION_HEADER).alias("description_at"),
+    ).dropDuplicates(["file"])
+    facings = _cell_at("facings_at")
     return (
         firsts.join(headers, "file")
-        .where(~(F.col("cells") == F.col("header")))
+        .where(F.col("pos") != F.col("header_pos"))
         .select(
             "file",
-            F.col("pos.page").alias("page"),
-            F.col("pos.row_no").alias("row_no"),
+            F.shiftright(F.col("pos"), _ROW_BITS).cast("int").alias("page"),
+            (F.col("pos") % F.lit(1 << _ROW_BITS)).cast("int").alias("row_no"),
             planogram_key("file").alias("dbkey"),
-            _cell_under(UPC_HEADER).alias("upc"),
+            _cell_at("upc_at").alias("upc"),
             F.when(facings.rlike(DECIMAL_PATTERN), facings.cast("double")).alias("facings"),
-            _cell_under(DESCRIPTION_HEADER).alias("description"),
+            _cell_at("description_at").alias("description"),
         )
     )

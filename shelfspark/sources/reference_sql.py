@@ -267,3 +267,20 @@ _binned AS (
   FROM _v, _w)
 SELECT b.bin, b.lower, b.upper, CAST(count(x.bin) AS BIGINT) AS stores
 FROM _bins b LEFT JOIN _binned x ON x.bin = b.bin GROUP BY b.bin, b.lower, b.upper"""
+
+CANONICAL_BRANDS_SQL = with_ctes(ALIASES_CTE, SHEET_ROUTING_CTE) + f""",
+_single AS (SELECT file FROM sales_sheets GROUP BY file HAVING count(DISTINCT sheet) = 1),
+_hdr AS (SELECT s.file, s.sheet, s.cells AS header FROM sales_sheets s JOIN _single USING (file) WHERE s.row_no = 0),
+_labels AS (
+  SELECT DISTINCT s.cells[list_position(h.header, 'Product')] AS product
+  FROM sales_sheets s JOIN _hdr h ON s.file = h.file AND s.sheet = h.sheet WHERE s.row_no > 0),
+_raw AS (
+  SELECT DISTINCT 'item' AS source, brand AS raw_brand FROM item_dims WHERE brand IS NOT NULL
+  UNION SELECT DISTINCT 'sheet', sheet FROM sheet_routing WHERE role = 'brand'
+  UNION SELECT DISTINCT 'product', string_split(product, ' - ')[2] FROM _labels
+        WHERE trim(product) <> '' AND string_split(product, ' - ')[2] IS NOT NULL)
+SELECT r.source, r.raw_brand, {canonical_sql('r.raw_brand', 'a')} AS brand
+FROM _raw r LEFT JOIN _aliases a ON a.alias = {_squeeze('r.raw_brand')}"""
+
+ASSIGNMENT_TABLE_APPEND_SQL = with_ctes(ASSIGNMENTS_CTE) + """
+SELECT store_id, dbkey, state, pog FROM store_assignments WHERE length(state) <= 20 AND length(pog) <= 20"""

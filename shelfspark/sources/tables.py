@@ -28,9 +28,12 @@ class RawInputs:
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
+    frames: dict[str, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self.frames is not None:
+            return self.frames[name]
         return read_table(self.spark, self.folder, name)
 
     @cached_property
