@@ -16,12 +16,10 @@ task holds more than two blocks.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -194,13 +192,6 @@ def knee_index(xs: list[float], ys: list[float], sensitivity: float = 1.0) -> in
     return None
 
 
-def vectors(points: DataFrame, cols: list[str] | str) -> DataFrame:
-    """Adds an MLlib vector column ``v`` from an array column or numeric columns."""
-    if isinstance(cols, str):
-        return points.withColumn("v", array_to_vector(cols))
-    return points.withColumn("v", array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
-
-
 def total_sse(points: DataFrame, dims: int) -> float:
     """Sum of squared distances to the overall mean (k = 1), exactly."""
     aggs = [F.var_pop(F.col("x")[i]) for i in range(dims)]
@@ -213,58 +204,166 @@ def total_sse(points: DataFrame, dims: int) -> float:
 
 @dataclass
 class KMeansFit:
+    """A converged k-means partition: ``centers`` are the member means and
+    every point is nearest its own center; ``sse`` is its within-cluster
+    sum of squares."""
+
     k: int
     sse: float
     centers: list[list[float]]
-    model: object
-
-
-def _fit_one(vec: DataFrame, k: int, seed: int, max_iter: int, attempts: int = 5) -> KMeansFit:
-    """Seeded k-means run to a fixed point (tol 0): every point is nearest its
-    own centroid and centroids are member means. A fit that leaves a cluster
-    empty is retried with the next seed."""
-    last = None
-    for a in range(attempts):
-        model = KMeans(k=k, seed=seed + a, maxIter=max_iter, tol=0.0, featuresCol="v", predictionCol="c").fit(vec)
-        sizes = model.summary.clusterSizes
-        last = KMeansFit(k, float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()], model)
-        if len(sizes) == k and min(sizes) > 0:
-            return last
-    return last
+    sizes: list[int]
 
 
 # Points per partition of the k-means input: each Lloyd iteration is one
 # Spark job, so small point sets run in few tasks and large ones spread out.
 POINTS_PER_PARTITION = 1_000_000
-
-
-def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter: int = 300, parallelism: int = 8):
+# Seeding sample: k-means++ runs on at most this many hash-chosen points.
+SEED_SAMPLE_SIZE = 10_000
+
+
+def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding (Arthur and Vassilvitskii, 2007) on a bounded sample."""
+    sample = np.unique(sample, axis=0)
+    first = int(rng.integers(len(sample)))
+    centers = [sample[first]]
+    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        if total <= 0:
+            choices = np.flatnonzero(~np.any(np.all(sample[:, None, :] == np.array(centers)[None], axis=2), axis=1))
+            nxt = int(choices[0]) if len(choices) else int(rng.integers(len(sample)))
+        else:
+            nxt = int(rng.choice(len(sample), p=d2 / total))
+        centers.append(sample[nxt])
+        d2 = np.minimum(d2, ((sample - sample[nxt]) ** 2).sum(axis=1))
+    return np.array(centers, dtype=float)
+
+
+def _refine_on_sample(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> np.ndarray:
+    """Lloyd iterations on the bounded seeding sample, so that the passes
+    over all points start next to a fixed point and only polish it."""
+    c = centers.copy()
+    for _ in range(max_iter):
+        d2 = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        lab = d2.argmin(axis=1)
+        new = c.copy()
+        for j in range(len(c)):
+            members = sample[lab == j]
+            if len(members):
+                new[j] = members.mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return c
+
+
+def _partial_sums(centers: dict[int, np.ndarray], dims: int):
+    """Per task: for every k, assign each point to its nearest center and
+    emit per-cluster coordinate sums, counts and squared distances."""
+
+    def run(batches):
+        acc = {k: [np.zeros((k, dims)), np.zeros(k, dtype=np.int64), np.zeros(k)] for k in centers}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["x"].to_numpy()).astype(float)
+            for k, c in centers.items():
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                lab = d2.argmin(axis=1)
+                np.add.at(acc[k][0], lab, x)
+                acc[k][1] += np.bincount(lab, minlength=k)
+                np.add.at(acc[k][2], lab, d2[np.arange(len(x)), lab])
+        rows = []
+        for k, (sums, counts, sse) in acc.items():
+            for j in range(k):
+                rows.append((k, j, int(counts[j]), float(sse[j]), *[float(v) for v in sums[j]]))
+        cols = ["k", "cluster", "n", "sse"] + [f"s{i}" for i in range(dims)]
+        yield pd.DataFrame(rows, columns=cols)
+
+    return run
+
+
+def lloyd_sweep(pts: DataFrame, dims: int, inits: dict[int, np.ndarray], max_iter: int = 300) -> dict[int, KMeansFit]:
+    """Lloyd iterations for several k at once until every k reaches a fixed
+    point (assignments, hence centers, unchanged). One Spark job per
+    iteration serves all k; only the centers (sum of k rows) travel."""
+    schema = "k int, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dims))
+    centers = {k: c.copy() for k, c in inits.items()}
+    active = set(centers)
+    done: dict[int, KMeansFit] = {}
+    for _ in range(max_iter):
+        if not active:
+            break
+        step = {k: centers[k] for k in active}
+        parts = pts.select("x").mapInPandas(_partial_sums(step, dims), schema)
+        agg = parts.groupBy("k", "cluster").agg(
+            F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)]
+        )
+        by_k: dict[int, list] = {}
+        for r in agg.collect():
+            by_k.setdefault(r["k"], []).append(r)
+        for k in list(active):
+            rows = sorted(by_k.get(k, []), key=lambda r: r["cluster"])
+            counts = np.array([r["n"] for r in rows])
+            sums = np.array([[r[f"s{i}"] for i in range(dims)] for r in rows])
+            new = centers[k].copy()
+            filled = counts > 0
+            new[filled] = sums[filled] / counts[filled, None]
+            if np.array_equal(new, centers[k]):
+                done[k] = KMeansFit(k, float(sum(r["sse"] for r in rows)), new.tolist(), counts.tolist())
+                active.discard(k)
+            centers[k] = new
+    for k in active:
+        done[k] = None
+    return done
+
+
+def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter: int = 300, attempts: int = 5):
     """Cost curve of k-means for k = 1 .. min(k_max, distinct points).
 
     ``points`` has an array column ``x``. It is checkpointed to the shared
-    folder first, which fixes its partitioning (so seeded fits repeat) and cuts
-    the lineage the many fits would otherwise replay after a lost executor.
-    Fits for different k run as concurrent Spark jobs.
-    Returns (curve rows [(k, sse)], fits by k, checkpointed points).
+    folder first, which fixes its partitioning (so seeded runs repeat) and
+    cuts the lineage that the iterations would otherwise replay after a lost
+    executor. Every k is seeded by k-means++ on a hash-chosen sample of at
+    most SEED_SAMPLE_SIZE points and refined by Lloyd on that sample; then
+    all k iterate together over all points, one pass per iteration, until
+    each reaches a fixed point. A k whose fixed point leaves a cluster empty is
+    seeded again. Returns (curve rows [(k, sse)], fits by k, points).
     """
     pts = points.checkpoint(eager=True)
     n = pts.count()
     pts = pts.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION)))
     distinct = pts.select("x").distinct().count()
     k_hi = min(k_max, distinct)
-    curve = []
+    curve: list[tuple[int, float]] = []
     fits: dict[int, KMeansFit] = {}
     if k_hi >= 1:
         curve.append((1, total_sse(pts, dims)))
-    vec = vectors(pts, "x").cache()
     ks = list(range(2, k_hi + 1))
     if ks:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for fit in pool.map(lambda k: _fit_one(vec, k, seed, max_iter), ks):
-                fits[fit.k] = fit
-                curve.append((fit.k, fit.sse))
+        # Copies of a point share its hash, so they enter the sample together
+        # and the sample keeps the weights of repeated points.
+        sample_rows = pts.select("x").orderBy(F.xxhash64(F.col("x")), F.col("x")).limit(SEED_SAMPLE_SIZE).collect()
+        sample = np.array([list(r["x"]) for r in sample_rows], dtype=float)
+        pending = ks
+        for attempt in range(attempts):
+            inits = {
+                k: _refine_on_sample(sample, _kmeanspp(sample, k, np.random.default_rng([seed, k, attempt])))
+                for k in pending
+            }
+            result = lloyd_sweep(pts, dims, inits, max_iter)
+            pending = []
+            for k, fit in result.items():
+                if fit is not None and min(fit.sizes) > 0:
+                    fits[k] = fit
+                else:
+                    pending.append(k)
+            if not pending:
+                break
+        for k in sorted(fits):
+            curve.append((k, fits[k].sse))
     curve.sort()
-    return curve, fits, pts, vec
+    return curve, fits, pts
 
 
 def choose_k(curve: list[tuple[int, float]], k: int | None = None) -> int:
@@ -277,22 +376,29 @@ def choose_k(curve: list[tuple[int, float]], k: int | None = None) -> int:
     return curve[idx][0]
 
 
-def label_points(vec: DataFrame, fit: KMeansFit | None, dims: int, key_cols=KEYS) -> DataFrame:
+def label_points(pts: DataFrame, fit: KMeansFit | None, dims: int, key_cols=KEYS) -> DataFrame:
     """Cluster labels numbered 0..k-1 by centroid in ascending lexicographic
-    order, with each row's centroid coordinates."""
+    order, with each row's centroid coordinates. Assignment is a native
+    expression: squared distance to each of the k literal centroids, nearest
+    first (ties to the lower number)."""
     if fit is None:
         # k = 1: a single cluster around the mean
-        means = vec.agg(*[F.avg(F.col("x")[i]) for i in range(dims)]).first()
+        means = pts.agg(*[F.avg(F.col("x")[i]) for i in range(dims)]).first()
         cent = F.array(*[F.lit(float(m)) for m in means])
-        return vec.select(*key_cols, F.lit(0).alias("cluster"), cent.alias("centroid"))
-    order = sorted(range(len(fit.centers)), key=lambda j: tuple(fit.centers[j]))
-    relabel = {old: new for new, old in enumerate(order)}
-    label_map = F.create_map(*[x for old, new in relabel.items() for x in (F.lit(old), F.lit(new))])
-    cent_map = F.create_map(
-        *[x for old in relabel for x in (F.lit(relabel[old]), F.array(*[F.lit(c) for c in fit.centers[old]]))]
-    )
-    labelled = fit.model.transform(vec).withColumn("cluster", F.element_at(label_map, F.col("c")))
-    return labelled.select(*key_cols, F.col("cluster").cast("int"), F.element_at(cent_map, F.col("cluster")).alias("centroid"))
+        return pts.select(*key_cols, F.lit(0).alias("cluster"), cent.alias("centroid"))
+    ordered = sorted(fit.centers, key=tuple)
+    dist = [
+        sum(((F.col("x")[i] - F.lit(c[i])) * (F.col("x")[i] - F.lit(c[i])) for i in range(1, dims)),
+            (F.col("x")[0] - F.lit(c[0])) * (F.col("x")[0] - F.lit(c[0])))
+        for c in ordered
+    ]
+    best = F.struct(dist[0].alias("d"), F.lit(0).alias("j"))
+    for j in range(1, len(dist)):
+        cand = F.struct(dist[j].alias("d"), F.lit(j).alias("j"))
+        best = F.when(cand["d"] < best["d"], cand).otherwise(best)
+    cent_map = F.create_map(*[x for j, c in enumerate(ordered) for x in (F.lit(j), F.array(*[F.lit(v) for v in c]))])
+    labelled = pts.withColumn("cluster", best["j"].cast("int"))
+    return labelled.select(*key_cols, "cluster", F.element_at(cent_map, F.col("cluster")).alias("centroid"))
 
 
 # silhouette -------------------------------------------------------------------

@@ -92,8 +92,8 @@ class Segmentation:
     @cached_property
     def labels(self) -> DataFrame:
         """(store_id, dbkey, cluster, centroid)."""
-        _, fits, pts, vec = self.sweep
-        return segment.label_points(vec, fits.get(self.k), self.point_dims, ("store_id", "dbkey"))
+        _, fits, pts = self.sweep
+        return segment.label_points(pts, fits.get(self.k), self.point_dims, ("store_id", "dbkey"))
 
     @cached_property
     def segments(self) -> DataFrame:

@@ -60,7 +60,7 @@ def test_sweep_costs_and_fixed_point_clusters(spark):
     pts = spark.createDataFrame(
         [(i + 1, 10, [float(x), float(y)]) for i, (x, y, _) in enumerate(SQUARE)], "store_id long, dbkey long, x array<double>"
     )
-    curve, fits, _, vec = segment.kmeans_sweep(pts, 2, 25, seed=1)
+    curve, fits, vec = segment.kmeans_sweep(pts, 2, 25, seed=1)
     costs = dict(curve)
     assert [k for k, _ in curve] == [1, 2, 3, 4]
     assert costs[1] == pytest.approx(17.0)
@@ -75,7 +75,7 @@ def test_planted_clusters_are_recovered(spark):
     centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
     pts = np.vstack([c + rng.normal(scale=0.3, size=(30, 2)) for c in centres])
     df = spark.createDataFrame([(i, 1, p.tolist()) for i, p in enumerate(pts)], "store_id long, dbkey long, x array<double>")
-    curve, fits, _, vec = segment.kmeans_sweep(df, 2, 8, seed=11)
+    curve, fits, vec = segment.kmeans_sweep(df, 2, 8, seed=11)
     k = segment.choose_k(curve)
     assert k == 3
     rows = segment.label_points(vec, fits[k], 2).orderBy("store_id").collect()
