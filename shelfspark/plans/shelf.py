@@ -94,14 +94,16 @@ class ShelfAnalysis:
 
     @cached_property
     def frame(self) -> DataFrame:
-        """Store-row frame: one row per store row with per-brand ``items``."""
+        """Store-row frame: one row per store row with per-brand ``items``.
+        Persisted: the donor sets, recommendations, reports and segment
+        features all read it, some of them twice."""
         return metrics.store_row_frame(
             store_rows(self.assignments), self.sales_share, self.brand_space, self.store_attributes, self.brands
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         """Drop the persisted intermediate tables of this analysis."""
-        for name in ("brand_space", "kept_sales_rows", "sales_share"):
+        for name in ("brand_space", "kept_sales_rows", "sales_share", "frame"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
