@@ -38,7 +38,7 @@ def store_total_histogram(sales: DataFrame, bins: int) -> DataFrame:
     Bin i spans [lo + (i-1)w, lo + iw), the last bin also holds the maximum;
     empty bins appear with 0; when every store has the same total the range
     is widened by 0.5 on each side. No rows when there are no stores. The
-    range is two numbers brought to the driver; binning and counting run
+    range is two numbers brought to the Spark driver; binning and counting run
     distributed and are partially aggregated.
     """
     totals = store_totals(sales).select(F.col("total").cast("double").alias("v"))

@@ -41,7 +41,7 @@ def brand_list(shares: DataFrame, space: DataFrame, limit: int) -> list[str]:
     """Every brand with sales or space, in code-point order.
 
     The brand dimension of a category is small; the list is checked against
-    ``limit`` before it is brought to the driver.
+    ``limit`` before it is brought to the Spark driver.
     """
     brands = shares.select("brand").union(space.select("brand")).where(F.col("brand").isNotNull()).distinct()
     rows = brands.limit(limit + 1).collect()

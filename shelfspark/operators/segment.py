@@ -1,7 +1,7 @@
 """Store segmentation: sales-share vectors, PCA, a k-means sweep and silhouettes.
 
 Points are store rows: one sales-share vector per (store_id, dbkey), brands in
-code-point order. Only bounded results reach the driver: per-brand means and
+code-point order. Only bounded results reach the Spark driver: per-brand means and
 ranges, the d x d principal axes, at most ``k_max`` centroids per fit and the
 ``k_max``-point cost curve. Fitting, projecting, labelling and scoring all
 run on the cluster.
@@ -97,7 +97,7 @@ class PcaFit:
 
 def fit_pca(features: DataFrame, d: int) -> PcaFit:
     """Fit PCA with MLlib (covariance aggregated on the cluster, the d x d
-    eigenproblem solved on the driver)."""
+    eigenproblem solved on the Spark driver)."""
     stats = features.agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(d)]
     ).first()
@@ -406,7 +406,7 @@ _PARTIAL_SCHEMA = "k1 long, k2 long, own string, other string, dist_sum double,
 
 
 def _block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Distance sums from each query point of one block to each group of a reference block."""
+    """Distance sums from each query point of one block to each group of the other block."""
     q = pdf[pdf["role"] == "q"]
     r = pdf[pdf["role"] == "r"]
     if q.empty or r.empty:

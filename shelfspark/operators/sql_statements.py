@@ -8,7 +8,7 @@ indexes compared after rounding to 9 decimals.
 
 from __future__ import annotations
 
-from shelfspark.sources.reference_sql import (
+from shelfspark.sources.sql_statements import (
     ASSIGNMENTS_CTE,
     BRAND_SPACE_CTE,
     WORKBOOK_BODY,
