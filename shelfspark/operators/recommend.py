@@ -233,3 +233,15 @@ def donor_counts_by_cohort(reallocation: DataFrame) -> DataFrame:
         )
         .where(F.col("donor_rows") > 0)
     )
+
+
+def donor_gap_summary(reallocation: DataFrame) -> DataFrame:
+    """How far donors sit from a fair share: per cohort and brand, the donor
+    rows and the mean, smallest and largest share gap over them."""
+    donors = reallocation.where(F.col("cohort").isNotNull() & F.col("is_donor"))
+    return donors.groupBy("cohort", "brand").agg(
+        F.count(F.lit(1)).alias("donor_rows"),
+        F.avg("share_gap").alias("mean_share_gap"),
+        F.min("share_gap").alias("min_share_gap"),
+        F.max("share_gap").alias("max_share_gap"),
+    )

@@ -50,3 +50,27 @@ def lines_without_master(lines: DataFrame, item_dims: DataFrame) -> DataFrame:
     """Listing lines whose UPC is NULL or matches no item master UPC exactly."""
     known = item_dims.where(F.col("upc").isNotNull()).select("upc")
     return lines.join(known, "upc", "left_anti").select("file", "page", "row_no", "dbkey", "upc", "description")
+
+
+def planogram_extraction_totals(lines: DataFrame, linear: DataFrame, space_table: DataFrame) -> DataFrame:
+    """Per planogram key: listing lines read, lines matched to the item master,
+    brands with space and total linear inches, to check extraction per layout.
+    Every input is aggregated per key before the keyed joins."""
+    read = lines.groupBy("dbkey").agg(F.count(F.lit(1)).alias("listing_lines"))
+    matched = linear.select("file", "page", "row_no", "dbkey").distinct().groupBy("dbkey").agg(
+        F.count(F.lit(1)).alias("matched_lines")
+    )
+    totals = space_table.groupBy("dbkey").agg(
+        F.count(F.lit(1)).alias("brands"), F.sum("space").alias("total_space")
+    )
+    return (
+        read.join(matched, "dbkey", "left")
+        .join(totals, "dbkey", "left")
+        .select(
+            "dbkey",
+            F.col("listing_lines").cast("bigint"),
+            F.coalesce("matched_lines", F.lit(0)).cast("bigint").alias("matched_lines"),
+            F.coalesce("brands", F.lit(0)).cast("bigint").alias("brands"),
+            F.coalesce("total_space", F.lit(0.0)).alias("total_space"),
+        )
+    )

@@ -256,3 +256,16 @@ _s AS (SELECT CASE WHEN own_n = 1 THEN 0.0 WHEN coalesce(a, 0) = 0 AND coalesce(
                    ELSE (b - coalesce(a, 0.0)) / greatest(coalesce(a, 0.0), b) END AS s FROM _ab)
 SELECT CAST((SELECT count(*) FROM _n) AS INTEGER) AS groups, CAST((SELECT count(*) FROM _p) AS BIGINT) AS points,
        CASE WHEN (SELECT count(*) FROM _n) >= 2 THEN (SELECT avg(s) FROM _s) END AS silhouette"""
+
+PLANOGRAM_EXTRACTION_TOTALS_SQL = with_ctes(BRAND_SPACE_CTE) + """
+SELECT r.dbkey, CAST(r.n AS BIGINT) AS listing_lines, CAST(coalesce(m.n, 0) AS BIGINT) AS matched_lines,
+       CAST(coalesce(t.brands, 0) AS BIGINT) AS brands, coalesce(t.total_space, 0.0) AS total_space
+FROM (SELECT dbkey, count(*) AS n FROM listing_lines GROUP BY dbkey) r
+LEFT JOIN (SELECT dbkey, count(*) AS n FROM (SELECT DISTINCT file, page, row_no, dbkey FROM linear_space) GROUP BY dbkey) m
+  USING (dbkey)
+LEFT JOIN (SELECT dbkey, count(*) AS brands, sum(space) AS total_space FROM brand_space GROUP BY dbkey) t USING (dbkey)"""
+
+DONOR_GAP_SUMMARY_SQL = with_ctes(RECOMMEND_CTE) + """
+SELECT cohort, brand, CAST(count(*) AS BIGINT) AS donor_rows, avg(share_gap) AS mean_share_gap,
+       min(share_gap) AS min_share_gap, max(share_gap) AS max_share_gap
+FROM realloc_cohort WHERE cohort IS NOT NULL AND is_donor GROUP BY cohort, brand"""

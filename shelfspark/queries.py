@@ -491,3 +491,20 @@ def brand_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     schemas = {t: raw.table(t).schema for t in RAW_TABLES}
     job = BrandMetricsUpsert(spark, default_output(spark, "metrics_upsert", folder), schemas, CATEGORY)
     return job.run(folder)
+
+
+# further analyses -------------------------------------------------------------
+def cluster_brand_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store segment and brand: store rows, mean sales share, mean index and mean dollars per inch."""
+    return reports.cluster_brand_profiles(master_report(spark, folder))
+
+
+def planogram_extraction_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per planogram: listing lines read, lines matched to the item master, brands and total inches."""
+    a = analysis(spark, folder)
+    return space.planogram_extraction_totals(a.listing_lines, a.linear_space, a.brand_space)
+
+
+def donor_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort and donating brand: donor rows and the spread of their share gaps."""
+    return recommend.donor_gap_summary(donor_reallocation(spark, folder))
