@@ -51,7 +51,8 @@ def feature_ranges(features: DataFrame, d: int) -> list[tuple[float, float]]:
 
 
 def minmax_scaled(features: DataFrame, d: int) -> DataFrame:
-    """Features scaled per brand to [0, 1] over all store rows; 0 for a constant brand."""
+    """Features scaled per brand to [0, 1] over all store rows; 0 for a
+    constant brand. The unscaled vector is kept as ``raw``."""
     ranges = feature_ranges(features, d)
     scaled = []
     for i, (lo, hi) in enumerate(ranges):
@@ -61,20 +62,17 @@ def minmax_scaled(features: DataFrame, d: int) -> DataFrame:
         else:
             scaled.append((x - F.lit(lo)) / F.lit(hi - lo))
     arr = F.array(*scaled) if scaled else F.array().cast("array<double>")
-    return features.withColumn("features", arr)
+    return features.withColumn("raw", F.col("features")).withColumn("features", arr)
 
 
 def minmax_long(features: DataFrame, brands: list[str]) -> DataFrame:
-    """(store_id, dbkey, brand, share, scaled), one row per store row and brand."""
-    scaled = minmax_scaled(features, len(brands)).select(*KEYS, F.col("features").alias("scaled"))
+    """(store_id, dbkey, brand, share, scaled), one row per store row and
+    brand, in one projection of the feature rows."""
+    scaled = minmax_scaled(features, len(brands)).select(*KEYS, F.col("features").alias("scaled"), "raw")
     brand_arr = F.array(*[F.lit(b) for b in brands]) if brands else F.array().cast("array<string>")
-    return (
-        features.select(*KEYS, "features")
-        .join(scaled, list(KEYS))
-        .select(
-            *KEYS,
-            F.inline(F.arrays_zip(brand_arr.alias("brand"), F.col("features").alias("share"), F.col("scaled").alias("scaled"))),
-        )
+    return scaled.select(
+        *KEYS,
+        F.inline(F.arrays_zip(brand_arr.alias("brand"), F.col("raw").alias("share"), F.col("scaled").alias("scaled"))),
     )
 
 
@@ -378,14 +376,14 @@ def choose_k(curve: list[tuple[int, float]], k: int | None = None) -> int:
 
 def label_points(pts: DataFrame, fit: KMeansFit | None, dims: int, key_cols=KEYS) -> DataFrame:
     """Cluster labels numbered 0..k-1 by centroid in ascending lexicographic
-    order, with each row's centroid coordinates. Assignment is a native
+    order, with each row's point ``x`` and centroid coordinates. Assignment is a native
     expression: squared distance to each of the k literal centroids, nearest
     first (ties to the lower number)."""
     if fit is None:
         # k = 1: a single cluster around the mean
         means = pts.agg(*[F.avg(F.col("x")[i]) for i in range(dims)]).first()
         cent = F.array(*[F.lit(float(m)) for m in means])
-        return pts.select(*key_cols, F.lit(0).alias("cluster"), cent.alias("centroid"))
+        return pts.select(*key_cols, "x", F.lit(0).alias("cluster"), cent.alias("centroid"))
     ordered = sorted(fit.centers, key=tuple)
     dist = [
         sum(((F.col("x")[i] - F.lit(c[i])) * (F.col("x")[i] - F.lit(c[i])) for i in range(1, dims)),
@@ -398,7 +396,7 @@ def label_points(pts: DataFrame, fit: KMeansFit | None, dims: int, key_cols=KEYS
         best = F.when(cand["d"] < best["d"], cand).otherwise(best)
     cent_map = F.create_map(*[x for j, c in enumerate(ordered) for x in (F.lit(j), F.array(*[F.lit(v) for v in c]))])
     labelled = pts.withColumn("cluster", best["j"].cast("int"))
-    return labelled.select(*key_cols, "cluster", F.element_at(cent_map, F.col("cluster")).alias("centroid"))
+    return labelled.select(*key_cols, "x", "cluster", F.element_at(cent_map, F.col("cluster")).alias("centroid"))
 
 
 # silhouette -------------------------------------------------------------------

@@ -98,10 +98,13 @@ class Segmentation:
     @cached_property
     def segments(self) -> DataFrame:
         """(store_id, dbkey, pc1, pc2, cluster) for the PCA variants, (store_id, dbkey, cluster) for raw."""
-        labels = self.labels.select("store_id", "dbkey", "cluster")
         if self.variant == "raw":
-            return labels
-        return self.scores.join(labels, ["store_id", "dbkey"]).select("store_id", "dbkey", "pc1", "pc2", "cluster")
+            return self.labels.select("store_id", "dbkey", "cluster")
+        # The clustered points are the scores themselves: no join back needed.
+        n = self.config.n_components
+        return self.labels.select(
+            "store_id", "dbkey", *[F.col("x")[j].alias(f"pc{j + 1}") for j in range(n)], "cluster"
+        )
 
     def cluster_table(self) -> DataFrame:
         """(store_id, dbkey, cluster, centroid_1, centroid_2, ...)."""
@@ -114,8 +117,7 @@ class Segmentation:
 
     def cluster_silhouette(self) -> DataFrame:
         """(k, silhouette) of the chosen clusters, exact."""
-        pts = self.sweep[2].join(self.labels.select("store_id", "dbkey", "cluster"), ["store_id", "dbkey"])
-        pts = pts.select(
+        pts = self.labels.select(
             F.col("store_id").alias("k1"), F.col("dbkey").alias("k2"), F.col("cluster").cast("string").alias("grp"), "x"
         )
         result = segment.silhouette(pts)

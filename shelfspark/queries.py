@@ -476,7 +476,7 @@ def planogram_space_stream(spark: SparkSession, folder: str) -> DataFrame:
     from shelfspark.streaming.space_stream import PlanogramSpaceStream
 
     raw = RawInputs(spark, folder)
-    job = PlanogramSpaceStream(spark, default_output(spark, "space_stream", folder), raw.item_dims, raw.brand_aliases)
+    job = PlanogramSpaceStream(spark, default_output(spark, "space_stream/v1", folder), raw.item_dims, raw.brand_aliases)
     return job.run(folder, file_glob="pog_words.parquet")
 
 
@@ -489,7 +489,7 @@ def brand_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = RawInputs(spark, folder)
     schemas = {t: raw.table(t).schema for t in RAW_TABLES}
-    job = BrandMetricsUpsert(spark, default_output(spark, "metrics_upsert", folder), schemas, CATEGORY)
+    job = BrandMetricsUpsert(spark, default_output(spark, "metrics_upsert/v1", folder), schemas, CATEGORY)
     return job.run(folder)
 
 

@@ -153,3 +153,23 @@ def test_minmax_scaling(spark):
     assert {r["scaled"] for r in rows if r["brand"] == "A"} == {0.0, 1.0}
     assert all(0.0 <= r["scaled"] <= 1.0 for r in rows)
     assert not any(math.isnan(r["scaled"]) for r in rows)
+
+
+def test_store_segments_are_a_numbered_fixed_point(spark, small):
+    from shelfspark import queries as q
+
+    table = q.kmeans_store_clusters(spark, small).collect()
+    scores = {(r["store_id"], r["dbkey"]): np.array([r["pc1"], r["pc2"]]) for r in q.pca_store_scores(spark, small).collect()}
+    cents = {}
+    for r in table:
+        cents[r["cluster"]] = np.array([r["centroid_1"], r["centroid_2"]])
+    order = sorted(cents, key=lambda c: tuple(cents[c]))
+    assert order == list(range(len(cents)))
+    labels = {(r["store_id"], r["dbkey"]): r["cluster"] for r in table}
+    for key, p in scores.items():
+        d = {c: np.linalg.norm(p - v) for c, v in cents.items()}
+        assert d[labels[key]] == pytest.approx(min(d.values()), abs=1e-12)
+    for c, v in cents.items():
+        members = np.array([scores[k] for k, lab in labels.items() if lab == c])
+        assert len(members) > 0
+        assert members.mean(axis=0) == pytest.approx(v, abs=1e-9)
