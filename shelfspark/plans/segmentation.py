@@ -10,6 +10,7 @@ reports.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators import segment
 from shelfspark.plans.shelf import ShelfAnalysis
 
+log = logging.getLogger(__name__)
+
 VARIANTS = ("pca", "raw", "scaled_pca")
 
 
@@ -79,7 +82,10 @@ class Segmentation:
 
     @cached_property
     def k(self) -> int:
-        return segment.choose_k(self.curve, self.requested_k)
+        """The caller's k, else the elbow of the cost curve; logged when chosen."""
+        k = segment.choose_k(self.curve, self.requested_k)
+        log.warning("k-means on %s points: k = %d", self.variant, k)
+        return k
 
     def sse_curve(self) -> DataFrame:
         """(k, sse, is_knee) for k = 1 .. min(k_max, distinct points)."""

@@ -46,6 +46,14 @@ def analysis(spark: SparkSession, folder: str, config: ShelfConfig = CATEGORY) -
     return ShelfAnalysis.from_folder(spark, folder, config)
 
 
+def written(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` under the shared folder (replacing an
+    earlier run on the same input) and return it read back."""
+    from shelfspark.plans.jobs import default_output, write_table
+
+    return write_table(df, default_output(spark, f"tables/{name}", folder))
+
+
 # planogram extraction ---------------------------------------------------------
 def pog_word_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Printed table rows of every planogram page, thirteen cells each."""
@@ -58,8 +66,15 @@ def pog_file_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planogram_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed listing lines (planogram key, UPC, facings, description)."""
-    return analysis(spark, folder).listing_lines
+    """Typed listing lines (planogram key, UPC, facings, description),
+    written as a table; files whose name gives no key are written to
+    their own table and counted in the log."""
+    import logging
+
+    a = analysis(spark, folder)
+    unkeyed = written(spark, folder, "unkeyed_files", planograms.unkeyed_files(a.inputs.pog_words))
+    logging.getLogger(__name__).warning("planogram files without a key: %d", unkeyed.count())
+    return written(spark, folder, "listing_lines", a.listing_lines)
 
 
 def listing_linear_space(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +84,7 @@ def listing_linear_space(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_space(spark: SparkSession, folder: str) -> DataFrame:
     """Linear space and share of space of each brand on each planogram."""
-    return analysis(spark, folder).brand_space
+    return written(spark, folder, "brand_space", analysis(spark, folder).brand_space)
 
 
 def listing_lines_without_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,12 +137,12 @@ def sales_sheet_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Dollar sales per store and canonical brand from all sales workbooks."""
-    return analysis(spark, folder).store_sales
+    return written(spark, folder, "store_sales", analysis(spark, folder).store_sales)
 
 
 def store_attributes_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Geography and price zone of every store with sales."""
-    return analysis(spark, folder).store_attributes
+    return written(spark, folder, "stores", analysis(spark, folder).store_attributes)
 
 
 def complete_brand_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +152,7 @@ def complete_brand_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_assignment_load(spark: SparkSession, folder: str) -> DataFrame:
     """The store-to-planogram list without incomplete rows or repeats."""
-    return store_assignments(RawInputs(spark, folder).store_pogs)
+    return written(spark, folder, "store_planogram", store_assignments(RawInputs(spark, folder).store_pogs))
 
 
 # metrics ----------------------------------------------------------------------
@@ -154,7 +169,7 @@ def store_planogram_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Dense store-by-planogram-by-brand sales, space, shares, index and dollars per inch."""
-    return analysis(spark, folder).brand_metrics
+    return written(spark, folder, "brand_metrics", analysis(spark, folder).brand_metrics)
 
 
 def store_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +227,8 @@ def top_index_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     """Recommended brand, inches to move and dollar opportunity per cohort store row."""
-    return recommend.store_recommendation(analysis(spark, folder).recommendations("cohort"))
+    recs = analysis(spark, folder).recommendations("cohort")
+    return written(spark, folder, "store_recommendation", recommend.store_recommendation(recs))
 
 
 def store_recommendation_donor_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,12 +266,14 @@ def donor_counts_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 # reports ----------------------------------------------------------------------
 def store_report(spark: SparkSession, folder: str) -> DataFrame:
     """Long store-level recommendation report."""
-    return reports.store_report(analysis(spark, folder).recommendations("cohort"))
+    recs = analysis(spark, folder).recommendations("cohort")
+    return written(spark, folder, "store_report", reports.store_report(recs))
 
 
 def pog_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     """Planogram-level means by planogram name and recommended brand."""
-    return reports.pog_recommendation(analysis(spark, folder).recommendations("cohort"))
+    recs = analysis(spark, folder).recommendations("cohort")
+    return written(spark, folder, "pog_recommendation", reports.pog_recommendation(recs))
 
 
 def pog_freed_space_by_brand(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +389,27 @@ def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """Store segments: two principal components and k-means at the elbow."""
-    return segmentation(spark, folder).segments
+    """Store segments: two principal components and k-means at the elbow.
+    Writes the segments table and a summary row with the chosen k and the
+    silhouette (exact up to the sample size, estimated above it)."""
+    from shelfspark.operators.segment import hash_sample, silhouette
+
+    seg = segmentation(spark, folder)
+    segments = written(spark, folder, "segments", seg.segments)
+    points = segments.select(
+        F.col("store_id").alias("k1"), F.col("dbkey").alias("k2"), F.col("cluster").cast("string").alias("grp"),
+        F.array("pc1", "pc2").alias("x"),
+    )
+    score = silhouette(points, queries=hash_sample(points, SILHOUETTE_SAMPLE_SIZE))
+    summary = written(
+        spark, folder, "segment_summary",
+        score.select(F.lit(seg.k).cast("int").alias("k"), "points", "scored", "silhouette"),
+    )
+    row = summary.first()
+    import logging
+
+    logging.getLogger(__name__).warning("store segments: k = %d, silhouette = %s", row["k"], row["silhouette"])
+    return segments
 
 
 def segment_raw_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,14 +425,16 @@ def segment_scaled_pca(spark: SparkSession, folder: str) -> DataFrame:
 def master_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every brand metrics row with its store row's cluster."""
     seg = segmentation(spark, folder)
-    return reports.master_report(seg.analysis.frame, seg.segments)
+    report = reports.master_report(seg.analysis.frame, seg.segments)
+    return written(spark, folder, "master_report", report)
 
 
 def radar_report(spark: SparkSession, folder: str) -> DataFrame:
     """Radar chart points of cohort store rows, one alphabetical spoke per brand."""
     seg = segmentation(spark, folder)
     a = seg.analysis
-    return reports.radar_report(a.recommendations("cohort"), seg.segments, len(a.brands))
+    report = reports.radar_report(a.recommendations("cohort"), seg.segments, len(a.brands))
+    return written(spark, folder, "radar_report", report)
 
 
 # jobs that write ------------------------------------------------------------
