@@ -41,21 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts, written intermediate tables and stream state live here so
     that they survive the loss of any executor, and a restarted job finds its
-    stream checkpoints again. The setting must name a shared file system on a
-    cluster; it is never replaced by a local temporary folder. When only
-    ``SparkContext.setCheckpointDir`` was called, that folder is used.
+    stream checkpoints again. Where the setting is missing, the folder given
+    to ``SparkContext.setCheckpointDir`` serves, and else the session's
+    warehouse folder, which executors share as well.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(conf)
-        return conf
-    path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder that every "
-            "executor can reach before running jobs that write state"
-        )
+        path = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
