@@ -6,11 +6,14 @@ needs (``labels``, ``benchmark``) whole, and returns one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, personal_data, quality_classifier, quality_rules
+from shelfspark.llm import decontamination, language, personal_data, quality_classifier, quality_rules, source_mix, token_files
 from shelfspark.llm.labelled import in_fold, labelled_sample, outside_fold
+from shelfspark.session import fresh_work_path
 
 #: Labelled documents that a classifier is fitted on, at most about this many.
 FIT_ROWS = 6000
@@ -64,3 +67,24 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     profiles = language.fit(labelled_sample(documents, outside_fold(documents, 4, 2), "lang", FIT_ROWS))
     return language.languages(documents, profiles).select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def rotating_weights(documents: DataFrame) -> DataFrame:
+    """Target weights 5, 2 and 1 in turn for the sources by name, null last."""
+    order = Window.orderBy(F.asc_nulls_last("source"))  # one row for each source
+    return documents.select("source").distinct().select("source", F.array(*map(F.lit, (5.0, 2.0, 1.0)))[(F.row_number().over(order) - 1) % 3].alias("weight"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources have target weights."""
+    documents = _table(spark, folder, "documents")
+    plan = source_mix.plan_mix(documents, rotating_weights(documents))
+    return plan.copies(plan.sizes).select("doc_id", "size", "mix.source_size", "mix.target", (F.col("mix_copies") * F.col("size")).alias("taken"), "source", F.col("mix_copies").alias("copies"))
+
+
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back, and tell where each document's ids are."""
+    path = fresh_work_path(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
