@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, personal_data, quality_classifier, quality_rules, source_mix, token_files
+from shelfspark.llm import decontamination, language, personal_data, quality_classifier, quality_rules, source_mix, token_files, toxicity
 from shelfspark.llm.labelled import in_fold, labelled_sample, outside_fold
 from shelfspark.session import fresh_work_path
 
 #: Labelled documents that a classifier is fitted on, at most about this many.
 FIT_ROWS = 6000
+#: The same for the toxicity network, which keeps every word of them in memory.
+NETWORK_FIT_ROWS = 4000
 NUMBERED_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -88,3 +90,12 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer)
     return token_files.read_token_files(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, from a network trained on two thirds of the labels."""
+    documents = _table(spark, folder, "documents")
+    labels = outside_fold(_table(spark, folder, "labels"), 3, 1)
+    model = toxicity.fit(labelled_sample(documents, labels, "toxic", NETWORK_FIT_ROWS))
+    scores = toxicity.toxicity_scores(documents, model)
+    return scores.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
