@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, personal_data, quality_classifier, quality_rules, source_mix, token_files, toxicity
+from shelfspark.llm import decontamination, language, near_duplicates, personal_data, quality_classifier, quality_rules, source_mix, token_files, toxicity
 from shelfspark.llm.labelled import in_fold, labelled_sample, outside_fold
 from shelfspark.session import fresh_work_path
 
@@ -99,3 +99,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(labelled_sample(documents, labels, "toxic", NETWORK_FIT_ROWS))
     scores = toxicity.toxicity_scores(documents, model)
     return scores.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-copies by shared word pairs, and which document of each group to keep."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

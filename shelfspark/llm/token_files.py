@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.huffman import Code, code_lengths, decode
-from shelfspark.llm.words import text_blocks
+from shelfspark.llm.words import byte_slices, text_blocks
 from shelfspark.session import fresh_work_path
 
 #: Longest code in bits; the decoding table has an entry for each value of so many bits.
@@ -104,16 +104,6 @@ def _flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return flat.view(kind) if flat.ctypes.data % kind().itemsize == 0 else flat.copy().view(kind), (ends - ends[0]) // kind().itemsize
 
 
-def _slices(batches, column: int, size: int = 4 << 20):
-    """Cut batches so that a slice's binary column has about ``size`` bytes, one row at least."""
-    for batch in batches:
-        ends, i = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64)]), 0
-        while i < batch.num_rows:
-            j = max(int(np.searchsorted(ends, ends[i] + size, "right")) - 1, i + 1)
-            yield batch.slice(i, j - i)
-            i = j
-
-
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int | None = 0, part_ids: int = PART_IDS) -> None:
     """Encode every whole text and write the ids in ascending doc_id order.
 
@@ -138,7 +128,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     def count(batches):
         total = np.zeros(1, np.int64)
-        for part in _slices(batches, 0):
+        for part in byte_slices(batches, 0):
             own = np.bincount(_flat(part.column(0), kind)[0])
             total = np.pad(total, (0, max(0, len(own) - len(total))))
             total[: len(own)] += own
@@ -158,7 +148,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     cuts = np.unique(np.array(cuts, np.int64))
 
     def compress(batches):
-        for part in _slices(batches, 1):
+        for part in byte_slices(batches, 1):
             ids, begins = _flat(part.column(1), kind)
             payload, at, bits, stretches = code.value.encode(ids, begins)
             cut = lambda data, ends: pa.array([data[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())

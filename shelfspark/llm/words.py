@@ -60,6 +60,17 @@ def text_blocks(batches, column: str = "text", max_bytes: int = 1 << 20, max_row
             i = j
 
 
+def byte_slices(batches, *columns: int, size: int = 4 << 20, max_rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a slice's text or binary ``columns`` have about ``size`` bytes; one row at least."""
+    for batch in batches:
+        lengths = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+        ends, i = np.concatenate([[0], np.cumsum(lengths)]), 0
+        while i < batch.num_rows:
+            j = max(int(np.searchsorted(ends, ends[i] + size, "right")) - 1, i + 1)
+            yield batch.slice(i, min(j - i, max_rows))
+            i += min(j - i, max_rows)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits, in place."""
     x ^= x >> U64(32)
