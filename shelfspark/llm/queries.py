@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, near_duplicates, personal_data, quality_classifier, quality_rules, source_mix, token_files, toxicity
+from shelfspark.llm import decontamination, language, near_duplicates, passages, personal_data, quality_classifier, quality_rules, source_mix, token_files, toxicity
 from shelfspark.llm.labelled import in_fold, labelled_sample, outside_fold
 from shelfspark.session import fresh_work_path
 
@@ -105,3 +105,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies by shared word pairs, and which document of each group to keep."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents share, word for word or nearly so."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
