@@ -51,7 +51,7 @@ def _counted_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _strings(batch: pa.RecordBatch) -> list[str]:
-    return [t or "" for t in batch.column(1).to_pylist()]
+    return [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
 
 
 def fit(sample: DataFrame) -> dict[str, np.ndarray]:
@@ -77,6 +77,41 @@ def fit(sample: DataFrame) -> dict[str, np.ndarray]:
     return {k: np.array(v, U64) for k, v in profiles.items()}
 
 
+def _guesser(documents: DataFrame, profiles: dict[str, np.ndarray]):
+    """A function that gives the languages and scores of a batch's texts."""
+    names = sorted(profiles)
+    known = np.unique(np.concatenate([*profiles.values(), np.zeros(0, U64)]))
+    places = np.full((len(known) + 1, len(names)), -1, np.int32)
+    for k, name in enumerate(names):
+        places[np.searchsorted(known, profiles[name]), k] = np.arange(len(profiles[name]))
+    model = documents.sparkSession.sparkContext.broadcast((known, places))
+
+    def guess(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        known, places = model.value
+        labels = np.array([*names, UNKNOWN], object)
+        owner, grams, counts = _counted_ngrams(_strings(batch))
+        rare = (2**_COUNT_BITS - 1 - np.minimum(counts, 2**_COUNT_BITS - 1)).astype(U64)
+        keys = np.sort(owner.astype(U64) << U64(_GRAM_BITS + _COUNT_BITS) | rare << U64(_GRAM_BITS) | grams)
+        owner = (keys >> U64(_GRAM_BITS + _COUNT_BITS)).astype(np.int64)
+        begins = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+        rank = np.arange(len(keys)) - begins[owner]
+        top = rank < RANKS
+        owner, rank, grams = owner[top], rank[top], keys[top] & U64(2**_GRAM_BITS - 1)
+        used = np.bincount(owner, minlength=batch.num_rows)
+        best, where = np.full(batch.num_rows, np.inf), np.full(batch.num_rows, len(names))
+        at = np.searchsorted(known, grams)
+        at[known[np.minimum(at, len(known) - 1)] != grams if len(known) else slice(None)] = len(known)
+        for k in range(len(names)):
+            place = places[at, k]
+            far = np.bincount(owner, np.where(place < 0, RANKS, np.abs(place - rank)), batch.num_rows)
+            nearer = (far < best) & (used > 0)
+            best[nearer], where[nearer] = far[nearer], k
+        score = np.where(where < len(names), 1 - best / np.maximum(used * RANKS, 1), 0.0)
+        return pa.array(labels[where], pa.string()), pa.array(score)
+
+    return guess
+
+
 def languages(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """The language of every whole text: (doc_id, lang_pred, score), one row for each input row.
 
@@ -88,35 +123,22 @@ def languages(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFram
     if there are no profiles, get ``und`` and 0. Other columns are ignored,
     whatever their names.
     """
-    names = sorted(profiles)
-    known = np.unique(np.concatenate([*profiles.values(), np.zeros(0, U64)]))
-    places = np.full((len(known) + 1, len(names)), -1, np.int32)
-    for k, name in enumerate(names):
-        places[np.searchsorted(known, profiles[name]), k] = np.arange(len(profiles[name]))
-    model = documents.sparkSession.sparkContext.broadcast((known, places))
+    guess = _guesser(documents, profiles)
 
-    def guess(batches):
-        known, places = model.value
-        labels = np.array([*names, UNKNOWN], object)
+    def label(batches):
         for batch, _, _ in text_blocks(batches):
-            owner, grams, counts = _counted_ngrams(_strings(batch))
-            rare = (2**_COUNT_BITS - 1 - np.minimum(counts, 2**_COUNT_BITS - 1)).astype(U64)
-            keys = np.sort(owner.astype(U64) << U64(_GRAM_BITS + _COUNT_BITS) | rare << U64(_GRAM_BITS) | grams)
-            owner = (keys >> U64(_GRAM_BITS + _COUNT_BITS)).astype(np.int64)
-            begins = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            rank = np.arange(len(keys)) - begins[owner]
-            top = rank < RANKS
-            owner, rank, grams = owner[top], rank[top], keys[top] & U64(2**_GRAM_BITS - 1)
-            used = np.bincount(owner, minlength=batch.num_rows)
-            best, where = np.full(batch.num_rows, np.inf), np.full(batch.num_rows, len(names))
-            at = np.searchsorted(known, grams)
-            at[known[np.minimum(at, len(known) - 1)] != grams if len(known) else slice(None)] = len(known)
-            for k in range(len(names)):
-                place = places[at, k]
-                far = np.bincount(owner, np.where(place < 0, RANKS, np.abs(place - rank)), batch.num_rows)
-                nearer = (far < best) & (used > 0)
-                best[nearer], where[nearer] = far[nearer], k
-            score = np.where(where < len(names), 1 - best / np.maximum(used * RANKS, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(labels[where], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(guess, "doc_id long, lang_pred string, score double")
+            yield pa.RecordBatch.from_arrays([batch.column(0), *guess(batch)], ["doc_id", "lang_pred", "score"])
+
+    return documents.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
+
+
+def set_language(documents: DataFrame, profiles: dict[str, np.ndarray], column: str = "lang") -> DataFrame:
+    """The documents with all their columns, ``column`` holding the language found as by ``languages``."""
+    guess = _guesser(documents, profiles)
+    place = documents.columns.index(column)
+
+    def label(batches):
+        for batch, _, _ in text_blocks(batches):
+            yield batch.set_column(place, column, guess(batch)[0])
+
+    return documents.withColumn(column, F.col(column).cast("string")).mapInArrow(label, documents.withColumn(column, F.lit("")).schema)

@@ -74,8 +74,9 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
     texts. As that cost is a sum over both texts, the best stretch to come from
     is a prefix maximum over ends in the other text, kept in a Fenwick tree
     while stretches enter by their ends in the first. Chains that a step would
-    cost more than they have start anew. Returns the numbers of the stretches
-    of each chain, in order; no stretch is in two.
+    cost more than they have start anew, and chains are cut where texts differ
+    for more than ``GAP`` words. Returns the numbers of the stretches of each
+    chain, in order; no stretch is in two.
     """
     if len(stretches) == 1:
         return [[0]]
@@ -98,13 +99,13 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
         come[i] = j if gain > 0 else -1
     used, chains = set(), []
     for i in sorted(range(len(start)), key=lambda i: -score[i]):
-        own = []
+        later = None
         while i >= 0 and i not in used:
             used.add(i)
-            own.append(i)
-            i = come[i]
-        if own:
-            chains.append(own[::-1])
+            if later is None or start[later] - end[i] > GAP or other_start[later] - other_end[i] > GAP:
+                chains.append([])
+            chains[-1].insert(0, i)
+            later, i = i, come[i]
     return chains
 
 
@@ -187,7 +188,8 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
     Every occurrence of a seed is matched with the document of smallest id
     that has it, not with every other, so a passage in very many documents
     costs one match for each of them; every such document is reported with
-    that one, and that one with each of them.
+    that one, and that one with each of them. A seed that the other document
+    repeats is matched at its first place there.
     """
     spark = documents.sparkSession
     seeds = _seeds(documents)

@@ -125,10 +125,10 @@ class Network:
         to_x = np.zeros_like(x)
         for side, order, flip, part in (("forth", at.T, 1, to_states[:, :, :STATE]), ("back", at.T[::-1], -1, to_states[:, :, STATE:])):
             to_in, out[f"state_{side}"] = _unwind(part[::flip], sides[flip < 0][1], w[f"state_{side}"])
-            flat = np.empty((len(x), 3 * STATE), np.float32)
+            flat = np.zeros((len(x), 3 * STATE), np.float32)
             flat[order.ravel()] = to_in.reshape(-1, 3 * STATE)
             flat[-1] = 0
-            out[f"in_{side}"], out[f"bias_{side}"] = x.T @ flat, flat.sum(0)
+            out[f"in_{side}"], out[f"bias_{side}"] = x.T @ flat, to_in.sum((0, 1))
             to_x += flat @ w[f"in_{side}"].T
         return out, to_x
 
