@@ -19,6 +19,8 @@ _VALUES = TREES * DEPTHS[0]
 _FACTORS = np.random.default_rng(77).integers(0, 2**63, _VALUES, dtype=U64) * U64(2) + U64(1)
 #: Bits of the sketches of two sets that may differ. At a similarity of 0.8, 19 differ on average, and over 42 once in 100,000 pairs.
 SKETCH_LIMIT = 42
+#: Nodes in a block when groups are compared with what is left beside them.
+BLOCK = 128
 
 
 def _sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +87,70 @@ def _close(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(f"{x}.n", f"{y}.n") >= percent * F.greatest(f"{x}.n", f"{y}.n")) & (_differing(x, y) <= SKETCH_LIMIT)
 
 
+def _linked_in_blocks(apart: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes that share a region but are in different parts.
+
+    ``apart`` has a row for each node of a region with several parts: the node
+    and its part (own), and the region's largest part (main). Nodes outside
+    the main part are compared with all nodes around that part. Rather than a
+    row for each pair, blocks of ``BLOCK`` nodes meet blocks of ``BLOCK`` nodes,
+    and a task counts the shingles that they share by matrix products. Nodes
+    that have nobody close by sketch and size are left out before. A node
+    gives one link to each part that it is linked with.
+    """
+    near = (F.col("x.own.part") != F.col("y.own.part")) & (F.col("x.region") == F.col("y.region")) & _close("x.own", "y.own", percent)
+    outside = F.col("own.part") != F.col("main")
+    around = lambda one, other: one.alias("x").join(other.alias("y"), near, "left_semi").select("main", "own.node", "own.part").distinct()
+    asking, asked = around(apart.where(outside), apart), around(apart, apart.where(outside))
+    spark = apart.sparkSession
+    tables = []
+    for name, frame in (("asking", asking), ("asked", asked)):
+        path = fresh_work_path(spark, name)
+        frame.write.parquet(path)
+        rows = spark.read.parquet(path)
+        counts = rows.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(f"{name}_blocks"))
+        tables.append((rows, counts))
+    (asking, own), (asked, others) = tables
+    blocks = own.join(others, "main")
+    place = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = asking.join(blocks, "main").select("main", "node", "part", F.lit(True).alias("asks"), place("asking_blocks").alias("i"), every("asked_blocks").alias("j"))
+    sides = sides.union(asked.join(blocks, "main").select("main", "node", "part", F.lit(False), every("asking_blocks").alias("i"), place("asked_blocks").alias("j")))
+    texts = documents.select(F.col("doc_id").alias("node"), "text")
+    met = sides.join(texts, "node").groupBy("main", "i", "j").agg(F.collect_list(F.struct("node", "part", "asks", "text")).alias("nodes"))
+
+    def compare(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                node, part, asks, text = batch.column(0)[k].values.flatten()
+                node, part, asks = node.to_numpy(), part.to_numpy(), asks.to_numpy(zero_copy_only=False)
+                sets, sizes = [], []
+                for _, data, bounds in text_blocks([pa.RecordBatch.from_arrays([text], ["text"])]):
+                    own, first = _sets(data, bounds, size)
+                    sets.append(own)
+                    sizes.append(np.diff(first))
+                sizes = np.concatenate(sizes)
+                _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+                owner, twice = np.repeat(np.arange(len(node)), sizes), count > 1
+                number = np.cumsum(twice) - 1
+                owner, shingle = owner[twice[shingle]], number[shingle[twice[shingle]]]
+                shared = np.zeros((asks.sum(), (~asks).sum()), np.float32)
+                row = np.where(asks, np.cumsum(asks), np.cumsum(~asks)) - 1
+                for begin in range(0, int(twice.sum()), 8192):
+                    here = (shingle >= begin) & (shingle < begin + 8192)
+                    x, y = (np.zeros((n, 8192), np.float32) for n in shared.shape)
+                    for table, side in ((x, asks), (y, ~asks)):
+                        of = here & side[owner]
+                        table[row[owner[of]], shingle[of] - begin] = 1
+                    shared += x @ y.T
+                alike = 100 * shared >= percent * (sizes[asks][:, None] + sizes[~asks] - shared)
+                a, b = np.nonzero(alike & (part[asks][:, None] != part[~asks]))
+                _, one = np.unique(np.stack([a, part[~asks][b]], 1), axis=0, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(node[asks][a[one]]), pa.array(node[~asks][b[one]])], ["a", "b"])
+
+    return met.select("nodes").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-copies: (doc_id, n_shingles, component_id), one row for each input row.
 
@@ -100,9 +166,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     How it works: documents with equal sets are one node, so masses of exact
     copies cost no pairs. A tree of the forest orders the nodes by their
     minimum hashes; nodes with a common prefix stand together there. Each
-    node's candidate is the first of those that share its longest prefix:
-    crowded regions are split by deep prefixes, sparse ones are joined by
-    short ones. The nearest candidate of each node, by sketch, is confirmed
+    node's candidate is, of those that share its longest prefix, the one with
+    most company in all trees, as an original has among its copies: crowded
+    regions are split by deep prefixes, sparse ones are joined by short ones.
+    The nearest candidate of each node, by sketch, is confirmed
     on the full sets. What is then still apart although it shares a short
     prefix is compared with everything there that is not yet in its group,
     so no link depends on which node came first. Every step is a join or an
@@ -120,7 +187,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     arrays = ["sketch", *(f"depth_{d}" for d in DEPTHS)]
     nodes = written(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), *(F.first(c).alias(c) for c in arrays)), "nodes")
 
-    places = nodes.select(F.struct("node", "n", "sketch").alias("own"), F.explode(F.arrays_zip(*(F.col(f"depth_{d}") for d in DEPTHS))).alias("at"))
+    short = f"depth_{DEPTHS[-1]}"
+    regions = nodes.select("node", F.explode(short).alias("region"))
+    crowded = regions.groupBy("region").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    company = regions.join(crowded, "region").groupBy("node").agg((-F.sum("nodes")).alias("company"))
+    places = nodes.join(company, "node").select(F.struct("company", "node", "n", "sketch").alias("own"), F.explode(F.arrays_zip(*(F.col(f"depth_{d}") for d in DEPTHS))).alias("at"))
     candidates = None
     for depth in DEPTHS:
         region = f"at.depth_{depth}"
@@ -134,7 +205,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = written(_confirmed(tried, documents, shingle_words, percent), "near-links")
 
     groups = connected_components(links)
-    short = f"depth_{DEPTHS[-1]}"
     members = (
         nodes.join(groups, "node", "left")
         .select(F.struct("node", "n", "sketch", F.coalesce("component", "node").alias("part")).alias("own"), F.explode(short).alias("region"))
@@ -142,12 +212,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     parts = members.groupBy("region", "own.part").agg(F.count("*").alias("nodes"))
     mixed = parts.groupBy("region").agg(F.max(F.struct("nodes", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     apart = written(members.join(mixed.select("region", F.col("largest.part").alias("main")), "region"), "apart")
-    x, y = apart.where("own.part != main").select("region", F.col("own").alias("x")), apart.select("region", F.col("own").alias("y"), "main")
-    once = (F.col("x.part") < F.col("y.part")) | (F.col("y.part") == F.col("main"))
-    rest = x.join(y, (x["region"] == y["region"]) & (F.col("x.part") != F.col("y.part")) & once & _close("x", "y", percent))
-    rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    rest = written(rest.join(tried, ["a", "b"], "left_anti"), "more-candidates")
-    links = links.union(_confirmed(rest, documents, shingle_words, percent))
+    links = links.union(_linked_in_blocks(apart, documents, shingle_words, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "linked")
     of_set = nodes.select("set_a", "set_b", "node").join(groups, F.col("node") == F.col("linked"), "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
