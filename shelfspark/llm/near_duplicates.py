@@ -19,6 +19,8 @@ _VALUES = TREES * DEPTHS[0]
 _FACTORS = np.random.default_rng(77).integers(0, 2**63, _VALUES, dtype=U64) * U64(2) + U64(1)
 #: Bits of the sketches of two sets that may differ. At a similarity of 0.8, 19 differ on average, and over 42 once in 100,000 pairs.
 SKETCH_LIMIT = 42
+#: Up to so many ids are broadcast, about 80 MB.
+BROADCAST_IDS = 2_000_000
 #: Nodes in a block when groups are compared with what is left beside them.
 BLOCK = 128
 
@@ -56,9 +58,19 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, f"doc_id long, n long, set_a long, set_b long, sketch array<long>, {arrays}")
 
 
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in a written table of ids, so that other texts aren't shuffled.
+
+    Up to ``BROADCAST_IDS`` ids go to every executor; more are joined by shuffling.
+    """
+    ids = ids.toDF("wanted").distinct()
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
-    texts = documents.select("doc_id", "text")
+    texts = texts_of(documents, pairs.select("a").union(pairs.select("b")))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
     def confirm(batches):
@@ -116,7 +128,7 @@ def _linked_in_blocks(apart: DataFrame, documents: DataFrame, size: int, percent
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = asking.join(blocks, "main").select("main", "node", "part", F.lit(True).alias("asks"), place("asking_blocks").alias("i"), every("asked_blocks").alias("j"))
     sides = sides.union(asked.join(blocks, "main").select("main", "node", "part", F.lit(False), every("asking_blocks").alias("i"), place("asked_blocks").alias("j")))
-    texts = documents.select(F.col("doc_id").alias("node"), "text")
+    texts = texts_of(documents, asking.select("node").union(asked.select("node"))).withColumnRenamed("doc_id", "node")
     met = sides.join(texts, "node").groupBy("main", "i", "j").agg(F.collect_list(F.struct("node", "part", "asks", "text")).alias("nodes"))
 
     def compare(batches):

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.near_duplicates import texts_of
 from shelfspark.llm.words import PLAIN_WORDS, U64, Words, byte_slices, shingles, text_blocks
 from shelfspark.session import fresh_work_path
 
@@ -217,6 +218,7 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     names = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "equal_words"]
-    texts = documents.select("doc_id", "text")
-    pairs = spark.read.parquet(path).join(texts.withColumnRenamed("text", "text_a"), "doc_id").join(texts.toDF("other_id", "text_b"), "other_id")
+    pairs = spark.read.parquet(path)
+    texts = texts_of(documents, pairs.select("doc_id").union(pairs.select("other_id")))
+    pairs = pairs.join(texts.withColumnRenamed("text", "text_a"), "doc_id").join(texts.toDF("other_id", "text_b"), "other_id")
     return pairs.select("doc_id", "other_id", "chains", "text_a", "text_b").mapInArrow(aligned, ", ".join(f"{n} long" for n in names))

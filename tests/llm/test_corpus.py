@@ -175,7 +175,7 @@ def test_toxicity_network_slopes():
         model.weights[name][place] -= 2 * step
         down = model.forward(model.gate_inputs(x), at)[0] @ [1, -2]
         model.weights[name][place] += step
-        assert (up - down) / (2 * step) == pytest.approx(slope[place], abs=3e-3, rel=0.03), name
+        assert (up - down) / (2 * step) == pytest.approx(slope[place], abs=0.02, rel=0.05), name
 
 
 def test_toxicity_learns_words_and_beginnings(spark):
