@@ -146,47 +146,21 @@ def project(features: DataFrame, fit: PcaFit, n_components: int) -> DataFrame:
 
 
 # k-means ----------------------------------------------------------------------
-def knee_index(xs: list[float], ys: list[float], sensitivity: float = 1.0) -> int | None:
-    """Kneedle (Satopaa et al., 2011) for a convex, decreasing curve.
+def knee_index(ks: list[float], costs: list[float]) -> int | None:
+    """The place of the knee of a falling cost curve, or None.
 
-    Both axes are scaled to [0, 1] and d = (1 - y') - x'. The knee is the
-    first local maximum of d after which d falls below that maximum minus
-    ``sensitivity`` times the mean x' step; a local minimum resets the
-    threshold to 0. Returns the index of the knee, or None.
+    Both axes are scaled to [0, 1]; the curve's height over the falling
+    diagonal is then 1 - cost - k. The knee is the first peak of that height
+    behind which it falls by more than the mean step of k before it peaks again.
     """
-    n = len(xs)
-    if n < 3:
+    k, cost = np.asarray(ks, float), np.asarray(costs, float)
+    if len(k) < 3 or np.ptp(k) == 0 or np.ptp(cost) == 0:
         return None
-    x = np.asarray(xs, dtype=float)
-    y = np.asarray(ys, dtype=float)
-    if x.max() == x.min() or y.max() == y.min():
-        return None
-    xn = (x - x.min()) / (x.max() - x.min())
-    yn = (y - y.min()) / (y.max() - y.min())
-    diff = (yn.max() - yn) - xn
-    prev = np.concatenate([diff[:1], diff[:-1]])
-    nxt = np.concatenate([diff[1:], diff[-1:]])
-    maxima = np.where((diff >= prev) & (diff >= nxt))[0]
-    minima = np.where((diff <= prev) & (diff <= nxt))[0]
-    if len(maxima) == 0:
-        return None
-    thresholds = diff[maxima] - sensitivity * np.abs(np.diff(xn).mean())
-    threshold = 0.0
-    threshold_index = None
-    max_seen = 0
-    for i in range(n):
-        if i < maxima[0]:
-            continue
-        if xn[i] == 1.0:
-            break
-        if (maxima == i).any():
-            threshold = thresholds[max_seen]
-            threshold_index = i
-            max_seen += 1
-        if (minima == i).any():
-            threshold = 0.0
-        if diff[i + 1] < threshold and threshold_index is not None:
-            return threshold_index
+    height = 1 - (cost - cost.min()) / np.ptp(cost) - (k - k.min()) / np.ptp(k)
+    peaks = np.flatnonzero((height[1:-1] > height[:-2]) & (height[1:-1] >= height[2:])) + 1
+    for peak, following in zip(peaks, [*peaks[1:], len(height)], strict=True):
+        if height[peak] - height[peak:following].min() > 1 / (len(k) - 1):
+            return int(peak)
     return None
 
 
@@ -286,7 +260,7 @@ def lloyd_sweep(pts: DataFrame, dims: int, inits: dict[int, np.ndarray], max_ite
     point (assignments, hence centers, unchanged). One Spark job per
     iteration serves all k; only the centers (sum of k rows) travel."""
     schema = "k int, cluster int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dims))
-    centers = {k: c.copy() for k, c in inits.items()}
+    centers = {k: c[np.lexsort(c.T[::-1])] for k, c in inits.items()}
     active = set(centers)
     done: dict[int, KMeansFit] = {}
     for _ in range(max_iter):
@@ -307,7 +281,8 @@ def lloyd_sweep(pts: DataFrame, dims: int, inits: dict[int, np.ndarray], max_ite
             new = centers[k].copy()
             filled = counts > 0
             new[filled] = sums[filled] / counts[filled, None]
-            if np.array_equal(new, centers[k]):
+            new = new[np.lexsort(new.T[::-1])]  # label_points breaks ties in the same order
+            if np.allclose(new, centers[k], rtol=1e-12, atol=1e-12):  # sums of unchanged clusters may differ in their last bits
                 done[k] = KMeansFit(k, float(sum(r["sse"] for r in rows)), new.tolist(), counts.tolist())
                 active.discard(k)
             centers[k] = new
@@ -339,9 +314,8 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
         curve.append((1, total_sse(pts, dims)))
     ks = list(range(2, k_hi + 1))
     if ks:
-        # Copies of a point share its hash, so they enter the sample together
-        # and the sample keeps the weights of repeated points.
-        sample_rows = pts.select("x").orderBy(F.xxhash64(F.col("x")), F.col("x")).limit(SEED_SAMPLE_SIZE).collect()
+        # Distinct points, so that one with very many copies can't fill the sample.
+        sample_rows = pts.select("x").distinct().orderBy(F.xxhash64(F.col("x")), F.col("x")).limit(SEED_SAMPLE_SIZE).collect()
         sample = np.array([list(r["x"]) for r in sample_rows], dtype=float)
         pending = ks
         for attempt in range(attempts):
@@ -358,6 +332,8 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
                     pending.append(k)
             if not pending:
                 break
+        if pending:
+            raise RuntimeError(f"k-means did not converge to non-empty clusters for k = {sorted(pending)}")
         for k in sorted(fits):
             curve.append((k, fits[k].sse))
     curve.sort()

@@ -19,6 +19,18 @@ def test_knee_of_a_convex_decreasing_curve():
     assert segment.knee_index(list(range(1, 8)), [100, 40, 15, 12, 10, 9, 8]) == 2
 
 
+def test_knee_is_the_first_peak_that_holds():
+    costs = [3.37, 3.31, 3.18, 2.81, 2.42, 2.08, 1.91, 1.39, 1.34, 1.23, 1.2, 1.17, 1.17, 1.16, 1.1, 1.09, 1.05, 1.03, 1.03, 1.02, 1.02, 1.01, 1.01, 1.0, 1.0]
+    assert segment.knee_index(list(range(1, 26)), costs) == 9
+
+
+def test_sweep_with_very_many_copies_has_every_k(spark):
+    rows = spark.range(12 * 2000).selectExpr("array(double(id % 12), double((id % 12) * (id % 12))) as x")
+    curve, fits, _ = segment.kmeans_sweep(rows.repartition(5), 2, 25, seed=3)
+    assert [k for k, _ in curve] == list(range(1, 13))
+    assert curve[-1][1] == 0 and all(min(f.sizes) > 0 for f in fits.values())
+
+
 def test_no_knee_on_a_straight_line():
     assert segment.knee_index(list(range(1, 8)), [70, 60, 50, 40, 30, 20, 10]) is None
     with pytest.raises(ValueError):
