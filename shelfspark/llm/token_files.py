@@ -23,7 +23,7 @@ BLOCK_IDS = 1 << 20
 #: Ids in a part, about.
 PART_IDS = 1 << 23
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = re.compile(f"[{_SPACE}][{_SPACE}]")
