@@ -23,7 +23,7 @@ from shelfspark.config import ShelfConfig
 from shelfspark.operators.metrics import METRIC_COLUMNS
 from shelfspark.plans.shelf import ShelfAnalysis
 from shelfspark.sources.tables import RAW_TABLES, RawInputs
-from shelfspark.streaming.space_stream import latest_version
+from shelfspark.streaming.space_stream import latest_version, stored_or_none
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +48,8 @@ class BrandMetricsUpsert:
         return latest_version(self.spark, self.metrics_path)
 
     def _stored(self, table: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.store_path(table)).drop("batch_id")
-        except Exception:
-            return self.spark.createDataFrame([], self.schemas[table])
+        stored = stored_or_none(self.spark, self.store_path(table))
+        return self.spark.createDataFrame([], self.schemas[table]) if stored is None else stored.drop("batch_id")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

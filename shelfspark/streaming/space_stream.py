@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +25,27 @@ from shelfspark.sources.planograms import listing_lines
 WORD_SCHEMA = "file string, page int, x0 double, x1 double, y double, text string"
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of a versioned table (folders version=<n>), or None."""
+def stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; other read errors are raised."""
     try:
-        df = spark.read.parquet(path)
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of a versioned table (folders version=<n>), or None.
+
+    With ``before``, only older versions count: a batch that is processed
+    again starts from what it started from the first time.
+    """
+    df = stored_or_none(spark, path)
+    if df is None:
         return None
+    if before is not None:
+        df = df.where(F.col("version") < before)
     top = df.agg(F.max("version")).first()[0]
     if top is None:
         return None
@@ -53,8 +69,8 @@ class PlanogramSpaceStream:
     def space_path(self) -> str:
         return posixpath.join(self.state_dir, "space")
 
-    def current(self) -> DataFrame:
-        cur = latest_version(self.spark, self.space_path)
+    def current(self, before: int | None = None) -> DataFrame:
+        cur = latest_version(self.spark, self.space_path, before)
         if cur is None:
             return self.spark.createDataFrame([], "dbkey bigint, brand string, space double, space_share double")
         return cur.select("dbkey", "brand", "space", "space_share")
@@ -76,7 +92,7 @@ class PlanogramSpaceStream:
         words = self.spark.read.parquet(self.words_path).join(touched, "dbkey", "left_semi")
         words = words.select("file", "page", "x0", "x1", "y", "text")
         fresh = brand_space(listing_linear_space(listing_lines(words), self.master))
-        kept = self.current().join(touched, "dbkey", "left_anti")
+        kept = self.current(before=batch_id).join(touched, "dbkey", "left_anti")
         kept.unionByName(fresh).write.mode("overwrite").parquet(posixpath.join(self.space_path, f"version={batch_id}"))
         touched.unpersist()
 

@@ -52,6 +52,17 @@ def _split_words(src, out_dir, parts):
         pq.write_table(table.slice(i * step, step), os.path.join(out_dir, f"part-{i:03d}.parquet"))
 
 
+def test_space_batches_can_be_processed_again(spark, small, scratch):
+    raw = RawInputs(spark, small)
+    stream = PlanogramSpaceStream(spark, f"{scratch}/again", raw.item_dims, raw.brand_aliases)
+    half = F.crc32(F.col("file").cast("binary")) % 2
+    results = []
+    for batch_id in (0, 1, 1):
+        stream.process_batch(raw.pog_words.where(half == batch_id), batch_id)
+        results.append(sorted((r.dbkey, r.brand, round(r.space, 6)) for r in stream.current().collect()))
+    assert results[1] == results[2] and len(results[0]) < len(results[1])
+
+
 def test_space_stream_restarts_without_loss_or_double_counting(spark, small, scratch):
     staged = os.path.join(scratch, "staged")
     _split_words(small, staged, 6)
