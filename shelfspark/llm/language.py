@@ -61,7 +61,7 @@ def fit(sample: DataFrame) -> dict[str, np.ndarray]:
     """
 
     def count(batches):
-        for batch, _, _ in text_blocks(batches):
+        for batch, _, _ in text_blocks(batches, max_bytes=1 << 18):
             label = batch.column(2).dictionary_encode()
             owner, grams, counts = _counted_ngrams(_strings(batch))
             table = pa.table({"label": label.indices.take(pa.array(owner)), "gram": grams.astype(np.int64), "n": counts}).group_by(["label", "gram"]).aggregate([("n", "sum")]).combine_chunks()
@@ -126,7 +126,7 @@ def languages(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFram
     guess = _guesser(documents, profiles)
 
     def label(batches):
-        for batch, _, _ in text_blocks(batches):
+        for batch, _, _ in text_blocks(batches, max_bytes=1 << 18):
             yield pa.RecordBatch.from_arrays([batch.column(0), *guess(batch)], ["doc_id", "lang_pred", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
@@ -138,7 +138,7 @@ def set_language(documents: DataFrame, profiles: dict[str, np.ndarray], column:
     place = documents.columns.index(column)
 
     def label(batches):
-        for batch, _, _ in text_blocks(batches):
+        for batch, _, _ in text_blocks(batches, max_bytes=1 << 18):
             yield batch.set_column(place, column, guess(batch)[0])
 
     return documents.withColumn(column, F.col(column).cast("string")).mapInArrow(label, documents.withColumn(column, F.lit("")).schema)

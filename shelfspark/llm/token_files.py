@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ MAX_BITS = 18
 BLOCK_IDS = 1 << 20
 #: Ids in a part, about.
 PART_IDS = 1 << 23
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 200_000
+#: Pieces of text whose ids a worker remembers. When there are more, it keeps the half that it met first, as common words come early.
+REMEMBERED = 300_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = re.compile(f"[{_SPACE}][{_SPACE}]")
@@ -55,8 +56,8 @@ class _Encoder:
         pieces = [_pieces(t) for t in texts]
         new = list({p for of in pieces for p in of if p not in self.known})
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({p for of in pieces for p in of})
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+            new = list({p for of in pieces for p in of if p not in self.known})
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
