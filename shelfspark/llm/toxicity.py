@@ -111,6 +111,15 @@ class Network:
         pooled = (weight[:, :, None] * states).sum(0)
         return pooled @ w["out"] + w["constant"][0], (sides, states, weight, pooled)
 
+    def logits(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The logits of windows in text order; only the words of a few thousand windows are in memory at once."""
+        out = []
+        for part in np.array_split(at, -(-len(at) // 4096)):
+            there = part >= 0
+            begin, end = (part[there].min(), part.max() + 1) if there.any() else (0, 0)
+            out.append(self.forward(self.gate_inputs(self.inputs(ids[begin:end])), np.where(there, part - begin, -1))[0])
+        return np.concatenate(out)
+
     def backward(self, x: np.ndarray, at: np.ndarray, run: tuple, slope: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the weights behind the word vectors, and of the vectors, from the slopes of the logits.
 
@@ -157,9 +166,12 @@ def fit(sample: DataFrame, rounds: int = 12, batch: int = 256, rate: float = 0.0
     rows = sample.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     label = rows["label"].cast(pa.float64()).to_numpy()
     random = np.random.default_rng(seed)
-    blocks = [(Words(data, bounds, PLAIN_WORDS, lower=True)) for _, data, bounds in text_blocks(rows.combine_chunks().to_batches())]
-    units = np.concatenate([np.zeros((0, len(BEGINNINGS) + 2), U64), *map(_units, blocks)])
-    counts = np.concatenate([np.zeros(0, np.int64), *(w.counts for w in blocks)])
+    units, counts = [np.zeros((0, len(BEGINNINGS) + 2), U64)], [np.zeros(0, np.int64)]
+    for _, data, bounds in text_blocks(rows.combine_chunks().to_batches()):
+        words = Words(data, bounds, PLAIN_WORDS, lower=True)
+        units.append(_units(words))
+        counts.append(words.counts)
+    units, counts = np.concatenate(units), np.concatenate(counts)
     first = np.concatenate([[0], np.cumsum(counts)])
     owner = np.repeat(np.arange(len(counts), dtype=np.int64), counts)
     seen = []
@@ -178,11 +190,12 @@ def fit(sample: DataFrame, rounds: int = 12, batch: int = 256, rate: float = 0.0
         weights["out"][:] = 0
         return model
 
-    ids = model.unit_ids(units).astype(np.int32)
-    del units, number, kinds
+    ids = np.stack([model.unit_ids(column).astype(np.int32) for column in units.T], 1)
+    del units, column, number, kinds
     at, text = _windows(first)
     edge = np.searchsorted(text, np.arange(len(label) + 1))
-    telling = np.append(_odds(ids, owner, label, len(vocabulary) + 1)[ids].max(1), 0)[at].max(1)
+    odds = _odds(ids, owner, label, len(vocabulary) + 1)
+    telling = np.append(np.maximum.reduce([odds[column] for column in ids.T]), 0)[at].max(1)
     past = {k: np.full_like(w, 1e-4) for k, w in weights.items()}
     for _ in range(rounds):
         best = np.lexsort([telling, text])[edge[1:] - 1]
@@ -204,8 +217,7 @@ def fit(sample: DataFrame, rounds: int = 12, batch: int = 256, rate: float = 0.0
                 slope = slope[touched < len(vocabulary)] if k == "unit" else slope
                 past[k][where] += slope * slope
                 weights[k][where] -= (rate * slope / np.sqrt(past[k][where])).astype(np.float32)
-        x = model.gate_inputs(model.inputs(ids))
-        telling = np.concatenate([model.forward(x, w)[0] for w in np.array_split(at, -(-len(at) // 4096))])
+        telling = model.logits(ids, at)
     return model
 
 
