@@ -31,9 +31,6 @@ class ShelfConfig:
         share_gap <= donor <= cohort.
     k_max, n_components, seed
         k-means sweep bound, PCA dimensions, and the seed of every fit.
-    max_listed_brands
-        Brand lists up to this size are carried as literals in the plan
-        (no join needed); larger lists take a join-based path.
     """
 
     priority_brand: str
@@ -45,7 +42,6 @@ class ShelfConfig:
     k_max: int = 25
     n_components: int = 2
     seed: int = 7
-    max_listed_brands: int = 10_000
 
     def __post_init__(self):
         if self.freed_space_mode not in FREED_SPACE_MODES:

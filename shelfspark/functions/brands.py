@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Alias tables up to this many rows travel inside the plan as a literal map;
-# larger ones are joined.
-MAX_LITERAL_ALIASES = 50_000
-
 
 def squeezed_upper(c) -> Column:
     """Upper-case with Unicode rules and remove every U+0020 space."""
@@ -28,42 +24,16 @@ class BrandCanon:
 
     def __init__(self, aliases: DataFrame):
         self.aliases = aliases.select("alias", "brand").where(F.col("alias").isNotNull())
-        rows = self.aliases.limit(MAX_LITERAL_ALIASES + 1).collect()
-        if len(rows) <= MAX_LITERAL_ALIASES:
-            mapping: dict[str, str] = {}
-            for r in sorted(rows, key=lambda r: (r["alias"], r["brand"] or "")):
-                mapping.setdefault(r["alias"], r["brand"])
-            self.mapping: dict[str, str] | None = mapping
-        else:
-            self.mapping = None
-
-    def _map_column(self) -> Column | None:
-        if not self.mapping:
-            return None
-        pairs = []
-        for alias, brand in self.mapping.items():
-            pairs += [F.lit(alias), F.lit(brand)]
-        return F.create_map(*pairs)
-
-    def column(self, raw) -> Column:
-        """Canonical brand as an expression; only for literal-sized alias tables."""
-        if self.mapping is None:
-            raise ValueError("alias table too large for an expression; use apply()")
-        base = squeezed_upper(raw)
-        amap = self._map_column()
-        if amap is None:
-            return base
-        return F.coalesce(F.try_element_at(amap, base), base)
 
     def apply(self, df: DataFrame, raw: str, out: str) -> DataFrame:
-        """Add column ``out`` with the canonical form of column ``raw``."""
-        if self.mapping is not None:
-            return df.withColumn(out, self.column(raw))
-        key = "__squeezed_brand"
-        alias = self.aliases.groupBy("alias").agg(F.min("brand").alias("__alias_brand"))
+        """Add column ``out`` with the canonical form of column ``raw``.
+
+        An alias with several brands stands for the smallest by code point.
+        """
+        known = self.aliases.groupBy(F.col("alias").alias("__alias")).agg(F.min("brand").alias("__alias_brand"))
         return (
-            df.withColumn(key, squeezed_upper(raw))
-            .join(alias, F.col(key) == F.col("alias"), "left")
-            .withColumn(out, F.coalesce(F.col("__alias_brand"), F.col(key)))
-            .drop(key, "alias", "__alias_brand")
+            df.withColumn("__squeezed_brand", squeezed_upper(raw))
+            .join(known, F.col("__squeezed_brand") == F.col("__alias"), "left")
+            .withColumn(out, F.coalesce("__alias_brand", "__squeezed_brand"))
+            .drop("__squeezed_brand", "__alias", "__alias_brand")
         )

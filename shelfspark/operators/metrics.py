@@ -7,7 +7,7 @@ brand has no sales or no space there.
 Plan shape: sales are grouped per store and space per planogram into small
 brand-keyed maps (each bounded by the number of brands), joined to the store
 rows on their keys, and the brand dimension is expanded last from the sorted
-brand list carried as a literal array. The dense grid is therefore produced
+brand list, a one-row subquery. The dense grid is therefore produced
 by a projection after the joins and never shuffled; store-level results
 (cohort, top brand, totals) come from the same per-row arrays.
 """
@@ -37,33 +37,19 @@ METRIC_COLUMNS = (
 STORE_COLUMNS = ("store_id", "dbkey", "geography", "price_zone", "state", "pog")
 
 
-def brand_list(shares: DataFrame, space: DataFrame, limit: int) -> list[str]:
-    """Every brand with sales or space, in code-point order.
-
-    The brand dimension of a category is small; the list is checked against
-    ``limit`` before it is brought to the Spark driver.
-    """
+def brand_table(shares: DataFrame, space: DataFrame) -> DataFrame:
+    """One row with one column ``brands``: every brand with sales or space, in code-point order."""
     brands = shares.select("brand").union(space.select("brand")).where(F.col("brand").isNotNull()).distinct()
-    rows = brands.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"more than {limit} distinct brands; raise max_listed_brands if the brand dimension is really this large"
-        )
-    return sorted(r["brand"] for r in rows)
-
-
-def brand_array(brands: list[str]) -> Column:
-    if not brands:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(b) for b in brands])
+    return brands.agg(F.array_sort(F.collect_list("brand")).alias("brands"))
 
 
 def store_row_frame(
-    rows: DataFrame, shares: DataFrame, space: DataFrame, attributes: DataFrame, brands: list[str]
+    rows: DataFrame, shares: DataFrame, space: DataFrame, attributes: DataFrame, brands: DataFrame
 ) -> DataFrame:
     """One row per store row with sales and with space, holding ``items``:
     per brand, in brand order, a struct of (brand, sales, sales_share, space,
-    space_share, brand_index, dollars_per_inch).
+    space_share, brand_index, dollars_per_inch). ``brands`` is the one-row
+    table of ``brand_table``.
 
     brand_index = 100 x sales_share / space_share and dollars_per_inch =
     sales / space, NULL when an operand is NULL or the divisor is 0, so
@@ -80,11 +66,9 @@ def store_row_frame(
         .agg(F.map_from_entries(F.collect_list(F.struct("brand", F.struct("space", "space_share")))).alias("space_map"))
     )
 
-    def item(b: Column) -> Column:
-        s = F.try_element_at(F.col("sales_map"), b)
-        p = F.try_element_at(F.col("space_map"), b)
-        sales, share = s["sales"], s["sales_share"]
-        space_, space_share = p["space"], p["space_share"]
+    def item(b: Column, _, found: Column) -> Column:
+        sales, share = found["s"]["sales"], found["s"]["sales_share"]
+        space_, space_share = found["p"]["space"], found["p"]["space_share"]
         return F.struct(
             b.alias("brand"),
             sales.alias("sales"),
@@ -95,8 +79,11 @@ def store_row_frame(
             F.try_divide(sales.cast("double"), space_).alias("dollars_per_inch"),
         )
 
-    joined = rows.join(sales_map, "store_id").join(space_map, "dbkey").join(attributes, "store_id", "left")
-    return joined.select(*STORE_COLUMNS, F.transform(brand_array(brands), item).alias("items"))
+    joined = rows.join(sales_map, "store_id").join(attributes, "store_id", "left").join(space_map, "dbkey")
+    # Maps are zipped by hashed keys, those of the first map first: all brands, in order.
+    joined = joined.withColumn("every_brand", brands.select(F.map_from_arrays("brands", "brands")).scalar())
+    found = F.map_zip_with("sales_map", "space_map", lambda b, s, p: F.struct(s.alias("s"), p.alias("p")))
+    return joined.select(*STORE_COLUMNS, F.map_values(F.map_zip_with("every_brand", found, item)).alias("items"))
 
 
 def explode_items(frame: DataFrame, *store_cols: str, items: str = "items") -> DataFrame:

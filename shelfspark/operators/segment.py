@@ -131,18 +131,15 @@ def variance_curve(fit: PcaFit, spark) -> DataFrame:
 
 def project(features: DataFrame, fit: PcaFit, n_components: int) -> DataFrame:
     """Adds pc1..pcN: centred points times the principal axes, as native expressions."""
-    d = len(fit.mean)
-    out = features
+    numbers = lambda values: F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
+    centred = F.zip_with("features", numbers(fit.mean), lambda x, m: x - m)
+    scores = {}
     for j in range(n_components):
+        score = F.lit(0.0)
         if j < fit.axes.shape[1]:
-            terms = [
-                (F.col("features")[i] - F.lit(float(fit.mean[i]))) * F.lit(float(fit.axes[i, j])) for i in range(d)
-            ]
-            expr = sum(terms[1:], terms[0]) if terms else F.lit(0.0)
-        else:
-            expr = F.lit(0.0)
-        out = out.withColumn(f"pc{j + 1}", expr)
-    return out
+            score = F.aggregate(F.zip_with(centred, numbers(fit.axes[:, j]), lambda x, a: x * a), score, lambda s, x: s + x)
+        scores[f"pc{j + 1}"] = score
+    return features.withColumns(scores)
 
 
 # k-means ----------------------------------------------------------------------

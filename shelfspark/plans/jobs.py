@@ -20,7 +20,7 @@ from shelfspark.operators import recommend, reports, space
 from shelfspark.operators.reshape import pivot_brands
 from shelfspark.plans.segmentation import Segmentation
 from shelfspark.plans.shelf import ShelfAnalysis
-from shelfspark.session import work_path
+from shelfspark.session import fresh_work_path, work_path
 from shelfspark.sources.planograms import unkeyed_files
 
 log = logging.getLogger(__name__)
@@ -34,9 +34,15 @@ def input_tag(folder: str) -> str:
 
 
 def default_output(spark: SparkSession, job: str, folder: str) -> str:
+    """A job's lasting folder for one input, where a restarted stream finds its state."""
     return work_path(spark, job, input_tag(folder))
 
 
+def new_output(spark: SparkSession, job: str, folder: str) -> str:
+    """A new folder for one run of a job on one input."""
+    return fresh_work_path(spark, job, input_tag(folder))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the dataset at ``path`` and read it back."""
     spark = df.sparkSession

@@ -88,9 +88,14 @@ class ShelfAnalysis:
         return store_assignments(self.inputs.store_pogs)
 
     # metrics --------------------------------------------------------------
+    @cached_property
+    def brand_table(self) -> DataFrame:
+        return metrics.brand_table(self.sales_share, self.brand_space)
+
     @cached_property
     def brands(self) -> list[str]:
-        return metrics.brand_list(self.sales_share, self.brand_space, self.config.max_listed_brands)
+        """All brands in order, for results with a column or a dimension for each brand."""
+        return self.brand_table.first()["brands"]
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -98,7 +103,7 @@ class ShelfAnalysis:
         Persisted: the donor sets, recommendations, reports and segment
         features all read it, some of them twice."""
         return metrics.store_row_frame(
-            store_rows(self.assignments), self.sales_share, self.brand_space, self.store_attributes, self.brands
+            store_rows(self.assignments), self.sales_share, self.brand_space, self.store_attributes, self.brand_table
         ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:

@@ -47,11 +47,11 @@ def analysis(spark: SparkSession, folder: str, config: ShelfConfig = CATEGORY) -
 
 
 def written(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` under the shared folder (replacing an
-    earlier run on the same input) and return it read back."""
-    from shelfspark.plans.jobs import default_output, write_table
+    """Write ``df`` as table ``name`` to a new folder under the shared one, so
+    that results of earlier runs stay readable, and return it read back."""
+    from shelfspark.plans.jobs import new_output, write_table
 
-    return write_table(df, default_output(spark, f"tables/{name}", folder))
+    return write_table(df, new_output(spark, f"tables/{name}", folder))
 
 
 # planogram extraction ---------------------------------------------------------
@@ -278,7 +278,7 @@ def pog_recommendation(spark: SparkSession, folder: str) -> DataFrame:
 
 def pog_freed_space_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Mean freed space of every donor brand by planogram name and recommended brand."""
-    return reports.pog_freed_space_by_brand(store_report(spark, folder))
+    return reports.pog_freed_space_by_brand(reports.store_report(analysis(spark, folder).recommendations("cohort")))
 
 
 def brand_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,8 +391,8 @@ def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
 def segment_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Store segments: two principal components and k-means at the elbow.
     Writes the segments table and a summary row with the chosen k and the
-    silhouette (exact up to the sample size, estimated above it)."""
-    from shelfspark.operators.segment import hash_sample, silhouette
+    exact silhouette."""
+    from shelfspark.operators.segment import silhouette
 
     seg = segmentation(spark, folder)
     segments = written(spark, folder, "segments", seg.segments)
@@ -400,7 +400,7 @@ def segment_stores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("store_id").alias("k1"), F.col("dbkey").alias("k2"), F.col("cluster").cast("string").alias("grp"),
         F.array("pc1", "pc2").alias("x"),
     )
-    score = silhouette(points, queries=hash_sample(points, SILHOUETTE_SAMPLE_SIZE))
+    score = silhouette(points)
     summary = written(
         spark, folder, "segment_summary",
         score.select(F.lit(seg.k).cast("int").alias("k"), "points", "scored", "silhouette"),
@@ -422,11 +422,14 @@ def segment_scaled_pca(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation(spark, folder, "scaled_pca").segments
 
 
+def _clustered_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    seg = segmentation(spark, folder)
+    return reports.master_report(seg.analysis.frame, seg.segments)
+
+
 def master_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every brand metrics row with its store row's cluster."""
-    seg = segmentation(spark, folder)
-    report = reports.master_report(seg.analysis.frame, seg.segments)
-    return written(spark, folder, "master_report", report)
+    return written(spark, folder, "master_report", _clustered_metrics(spark, folder))
 
 
 def radar_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,35 +444,35 @@ def radar_report(spark: SparkSession, folder: str) -> DataFrame:
 def store_brand_table_build(spark: SparkSession, folder: str) -> DataFrame:
     """Extraction job: writes listing lines, brand space, store sales, stores,
     store planogram and brand metrics tables; returns brand metrics as written."""
-    from shelfspark.plans.jobs import build_store_brand_tables, default_output
+    from shelfspark.plans.jobs import build_store_brand_tables, new_output
 
     a = analysis(spark, folder)
-    out = default_output(spark, "store_brand_tables", folder)
+    out = new_output(spark, "store_brand_tables", folder)
     return build_store_brand_tables(a, out)["brand_metrics"]
 
 
 def shelf_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Whole analysis job: metrics, segments, recommendations and the four
     reports written; returns the store recommendation table as written."""
-    from shelfspark.plans.jobs import default_output, run_shelf_analysis
+    from shelfspark.plans.jobs import new_output, run_shelf_analysis
 
-    return run_shelf_analysis(analysis(spark, folder), default_output(spark, "shelf_analysis", folder))
+    return run_shelf_analysis(analysis(spark, folder), new_output(spark, "shelf_analysis", folder))
 
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the four reports, each to its own folder; returns rows and columns written per report."""
-    from shelfspark.plans.jobs import analysis_reports, default_output, export_reports
+    from shelfspark.plans.jobs import analysis_reports, export_reports, new_output
 
     seg = segmentation(spark, folder)
     frames = analysis_reports(seg.analysis, seg.segments)
-    return export_reports(frames, default_output(spark, "reports", folder))
+    return export_reports(frames, new_output(spark, "reports", folder))
 
 
 def cluster_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the master report split into one folder per cluster; returns rows per cluster."""
-    from shelfspark.plans.jobs import default_output, export_by_cluster
+    from shelfspark.plans.jobs import export_by_cluster, new_output
 
-    return export_by_cluster(master_report(spark, folder), default_output(spark, "master_by_cluster", folder))
+    return export_by_cluster(_clustered_metrics(spark, folder), new_output(spark, "master_by_cluster", folder))
 
 
 def brand_measures_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -535,7 +538,7 @@ def brand_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # further analyses -------------------------------------------------------------
 def cluster_brand_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per store segment and brand: store rows, mean sales share, mean index and mean dollars per inch."""
-    return reports.cluster_brand_profiles(master_report(spark, folder))
+    return reports.cluster_brand_profiles(_clustered_metrics(spark, folder))
 
 
 def planogram_extraction_totals(spark: SparkSession, folder: str) -> DataFrame:

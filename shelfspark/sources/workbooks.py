@@ -102,13 +102,9 @@ class SalesWorkbooks:
     def body_rows(self) -> DataFrame:
         """Body rows of every non-index sheet, exact repeats within a sheet counted once,
         with the cells typed: blank text is NULL, non-numeric store numbers and sales are NULL."""
-        layout = self._layout()
-        rows = self.sales_sheets.select("file", "sheet", "row_no", "cells")
-        body = (
-            rows.join(layout, ["file", "sheet"])
-            .where(F.col("row_no") > F.col("header_row"))
-            .dropDuplicates(["file", "sheet", "cells"])
-        )
+        # Repeats go before the join, by a shuffle on the cells too, so that a large sheet is spread over tasks.
+        rows = self.sales_sheets.groupBy("file", "sheet", "cells").agg(F.max("row_no").alias("row_no"))
+        body = rows.join(self._layout(), ["file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
         store_txt = blank_to_null(_cell(STORE_NUMBER))
         sales_txt = blank_to_null(_cell(DOLLAR_SALES))
         product = _cell(PRODUCT)
@@ -234,11 +230,3 @@ def store_attributes_from(kept: DataFrame) -> DataFrame:
         .join(with_sales, "store_id", "left_semi")
         .select("store_id", F.col("gp.geography").alias("geography"), F.col("gp.price_zone").alias("price_zone"))
     )
-
-
-def store_sales(sales_sheets: DataFrame, canon: BrandCanon) -> DataFrame:
-    return store_sales_from(SalesWorkbooks(sales_sheets, canon).kept_rows())
-
-
-def store_attributes(sales_sheets: DataFrame, canon: BrandCanon) -> DataFrame:
-    return store_attributes_from(SalesWorkbooks(sales_sheets, canon).kept_rows())

@@ -26,6 +26,12 @@ def test_report_export_round_trip_and_replace(spark, small, scratch):
     assert text["rows"] == first["pog_recommendation"][0]
 
 
+def test_earlier_results_stay_readable_when_a_query_runs_again(spark, small):
+    first = q.store_assignment_load(spark, small)
+    again = q.store_assignment_load(spark, small)
+    assert normalised(first.collect()) == normalised(again.collect())
+
+
 def test_partitioned_export_one_folder_per_cluster(spark, small, scratch):
     master = q.brand_metrics(spark, small).withColumn("cluster", (F.col("store_id") % 3).cast("int"))
     counts = {r["cluster"]: r["rows"] for r in export_by_cluster(master, scratch).collect()}

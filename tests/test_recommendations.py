@@ -32,7 +32,7 @@ def frame(spark):
     shares = store_sales_share(sales)
     rows = spark.createDataFrame([(s, 10, "ST", "P10") for s in SALES], "store_id long, dbkey long, state string, pog string")
     attrs = spark.createDataFrame([(s, "GEO", "PZ") for s in SALES], "store_id long, geography string, price_zone string")
-    return metrics.store_row_frame(rows, shares, shelf, attrs, BRANDS)
+    return metrics.store_row_frame(rows, shares, shelf, attrs, metrics.brand_table(shares, shelf))
 
 
 def _recs(frame, mode):
@@ -102,7 +102,8 @@ def test_missing_priority_index_means_no_cohort(spark):
     sales = spark.createDataFrame([(1, "BRAVO", Decimal(5))], "store_id long, brand string, sales decimal(18,2)")
     rows = spark.createDataFrame([(1, 10, "ST", "P")], "store_id long, dbkey long, state string, pog string")
     attrs = spark.createDataFrame([(1, "G", "Z")], "store_id long, geography string, price_zone string")
-    frame = metrics.store_row_frame(rows, store_sales_share(sales), space.brand_space(linear), attrs, ["ALPHA", "BRAVO"])
+    shares, shelf = store_sales_share(sales), space.brand_space(linear)
+    frame = metrics.store_row_frame(rows, shares, shelf, attrs, metrics.brand_table(shares, shelf))
     realloc = recommend.reallocation_frame(frame, CFG)
     assert realloc.first()["cohort"] is None
     assert recommend.recommendation_frame(realloc, CFG).count() == 0
@@ -119,7 +120,24 @@ def test_thresholds_compare_rounded_indexes(spark):
     rows = spark.createDataFrame([(1, 10, "ST", "P")], "store_id long, dbkey long, state string, pog string")
     attrs = spark.createDataFrame([(1, "G", "Z")], "store_id long, geography string, price_zone string")
     cfg = ShelfConfig(priority_brand="ALPHA", protected_brands=())
-    frame = metrics.store_row_frame(rows, store_sales_share(sales), space.brand_space(linear), attrs, ["ALPHA", "BRAVO", "CEDAR"])
+    shares, shelf = store_sales_share(sales), space.brand_space(linear)
+    frame = metrics.store_row_frame(rows, shares, shelf, attrs, metrics.brand_table(shares, shelf))
     realloc = recommend.reallocation_frame(frame, cfg).first()
     assert realloc["cohort"] == "priority"
     assert {a["brand"]: a["is_donor"] for a in realloc["alloc"]}["BRAVO"] is True
+
+
+def test_thousands_of_brands(spark):
+    name = F.format_string("B%05d", "id")
+    linear = spark.range(0, 2000).select(F.lit(10).cast("long").alias("dbkey"), name.alias("brand"), F.lit(2.0).alias("linear_space"))
+    sales = spark.range(1000, 3000).select(F.lit(1).cast("long").alias("store_id"), name.alias("brand"), F.lit(5).cast("decimal(18,2)").alias("sales"))
+    rows = spark.createDataFrame([(1, 10, "ST", "P")], "store_id long, dbkey long, state string, pog string")
+    attrs = spark.createDataFrame([(1, "G", "Z")], "store_id long, geography string, price_zone string")
+    shares, shelf = store_sales_share(sales), space.brand_space(linear)
+    frame = metrics.store_row_frame(rows, shares, shelf, attrs, metrics.brand_table(shares, shelf))
+    got = [(r["brand"], r["sales"], r["space"], r["dollars_per_inch"]) for r in metrics.brand_metrics(frame).collect()]
+    five = Decimal("5.00")
+    assert got == [(f"B{i:05d}", five if i >= 1000 else None, 2.0 if i < 2000 else None, 2.5 if 1000 <= i < 2000 else None) for i in range(3000)]
+    cfg = ShelfConfig(priority_brand="B01500")
+    rec = recommend.recommendation_frame(recommend.reallocation_frame(frame, cfg), cfg).first()
+    assert (rec["cohort"], rec["recommended_brand"], rec["dollars_per_inch"]) == ("fallback", "B01000", 2.5)

@@ -51,18 +51,15 @@ def test_canonical_brand_ignores_case_and_spaces_and_applies_aliases_once(spark)
     aliases = spark.createDataFrame([("PVL", "PRIVATELABEL"), ("BJ", "BIGJAR"), ("BIGJAR", "OTHER")], "alias string, brand string")
     canon = BrandCanon(aliases)
     values = ["Hill  Crest", "hillcrest ", "HILLCREST", "pvl", "Big Jar", "BJ", "Belle Crème", None]
-    got = _map(_one_col(spark, values), canon.column("v"))
+    got = _map(canon.apply(_one_col(spark, values), "v", "b"), "b")
     assert got == ["HILLCREST", "HILLCREST", "HILLCREST", "PRIVATELABEL", "OTHER", "BIGJAR", "BELLECRÈME", None]
 
 
-def test_canonical_brand_join_path_matches_expression_path(spark):
-    aliases = spark.createDataFrame([("PVL", "PRIVATELABEL")], "alias string, brand string")
-    canon = BrandCanon(aliases)
-    df = _one_col(spark, ["pvl", "Oak Mill", None])
-    by_expr = _map(df, canon.column("v"))
-    canon.mapping = None
-    by_join = [r["b"] for r in canon.apply(df, "v", "b").orderBy("i").collect()]
-    assert by_expr == by_join == ["PRIVATELABEL", "OAKMILL", None]
+def test_canonical_brand_keeps_rows_when_aliases_repeat(spark):
+    aliases = spark.createDataFrame([("PVL", "PRIVATELABEL"), ("PVL", "PRIVATELABEL"), ("PVL", "ZED"), (None, "X")], "alias string, brand string")
+    df = _one_col(spark, ["pvl", "Oak Mill", None]).withColumn("alias", F.lit("kept"))
+    got = BrandCanon(aliases).apply(df, "v", "v").orderBy("i").collect()
+    assert [(r["v"], r["alias"]) for r in got] == [("PRIVATELABEL", "kept"), ("OAKMILL", "kept"), (None, "kept")]
 
 
 def test_round_half_even_on_cents(spark):
