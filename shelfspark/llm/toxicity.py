@@ -155,12 +155,12 @@ def _odds(ids: np.ndarray, owner: np.ndarray, label: np.ndarray, size: int) -> n
     return odds
 
 
-def fit(sample: DataFrame, rounds: int = 12, batch: int = 256, rate: float = 0.08, seed: int = 4) -> Network:
+def fit(sample: DataFrame, rounds: int = 8, batch: int = 256, rate: float = 0.08, seed: int = 4) -> Network:
     """Train on (doc_id, text, label) rows, label 1 for toxic text; the caller bounds the rows.
 
     A toxic document need not be toxic throughout: it counts through its most
-    telling window, as the network sees it after each round (at first, as word
-    odds do). Other documents count through their most telling window and one
+    telling window, as the network saw it after round 1, 2, 4, ... (at first, as
+    word odds do). Other documents count through their most telling window and one
     at random. Repeatable. Without both labels, every score equals one half.
     """
     rows = sample.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
@@ -197,7 +197,7 @@ def fit(sample: DataFrame, rounds: int = 12, batch: int = 256, rate: float = 0.0
     odds = _odds(ids, owner, label, len(vocabulary) + 1)
     telling = np.append(np.maximum.reduce([odds[column] for column in ids.T]), 0)[at].max(1)
     past = {k: np.full_like(w, 1e-4) for k, w in weights.items()}
-    for _ in range(rounds):
+    for number in range(1, rounds + 1):
         best = np.lexsort([telling, text])[edge[1:] - 1]
         chosen = np.concatenate([best, random.integers(edge[:-1], edge[1:])[label == 0]])
         for part in np.array_split(random.permutation(chosen), -(-len(chosen) // batch)):
@@ -217,7 +217,8 @@ def fit(sample: DataFrame, rounds: int = 12, batch: int = 256, rate: float = 0.0
                 slope = slope[touched < len(vocabulary)] if k == "unit" else slope
                 past[k][where] += slope * slope
                 weights[k][where] -= (rate * slope / np.sqrt(past[k][where])).astype(np.float32)
-        telling = model.logits(ids, at)
+        if number < rounds and number & (number - 1) == 0:
+            telling = model.logits(ids, at)
     return model
 
 
