@@ -15,6 +15,8 @@ from shelfspark.session import fresh_work_path
 SEED_WORDS = 8
 #: Of so many seeds in a row, the one with the smallest hash is used. Equal runs of 23 words always share one.
 CHOICE = 16
+#: Seeds with more than one in so many of all occurrences are spread over ``SPREAD`` groups.
+FREQUENT, SPREAD = 1000, 64
 #: A gap of so many words in both texts costs a chain as much as a seed brings.
 GAP = 32
 #: Score of a differing word when a passage's ends are extended; an equal one scores 1.
@@ -49,6 +51,26 @@ def _seeds(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(find, "seed long, doc_id long, word int")
 
 
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Match every seed with its first occurrence in the document of smallest id: (doc_id, other_id, word, other_word).
+
+    A seed with more than a ``FREQUENT``-th of all shared occurrences is
+    spread over ``SPREAD`` groups. There are fewer than ``FREQUENT`` such
+    seeds in any corpus, so broadcasting them is safe.
+    """
+    spark = seeds.sparkSession
+    path = fresh_work_path(spark, "seeds")
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    first.where("last > first.doc_id").drop("last").write.parquet(path)
+    first = spark.read.parquet(path)
+    total = first.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > total / FREQUENT
+    groups = first.withColumn("part", F.explode(F.when(frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0))))).drop("n")
+    spread = F.broadcast(first.where(frequent).select("seed", F.lit(SPREAD).alias("parts")))
+    dealt = seeds.join(spread, "seed", "left").withColumn("part", F.pmod(F.hash("doc_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    return dealt.join(groups, ["seed", "part"]).where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("other_id"), "word", F.col("first.word").alias("other_word"))
+
+
 class _Fenwick:
     """The best score with a position up to a given one."""
 
@@ -193,9 +215,7 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
     repeats is matched at its first place there.
     """
     spark = documents.sparkSession
-    seeds = _seeds(documents)
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id").drop("last")
-    matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("other_id"), "word", F.col("first.word").alias("other_word"))
+    matches = _matches(_seeds(documents))
     chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "word", "other_word").mapInArrow(_chain_pairs, "doc_id long, other_id long, stretches array<long>")
     path = fresh_work_path(spark, "chains")
     chains.groupBy("doc_id", "other_id").agg(F.collect_list("stretches").alias("chains")).write.parquet(path)
