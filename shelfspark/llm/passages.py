@@ -21,6 +21,8 @@ FREQUENT, SPREAD = 1000, 64
 GAP = 32
 #: Score of a differing word when a passage's ends are extended; an equal one scores 1.
 MISMATCH = -3
+#: So many words may differ in a row there.
+RESUME = 8
 
 
 def _chosen_seeds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,9 +99,8 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
     texts. As that cost is a sum over both texts, the best stretch to come from
     is a prefix maximum over ends in the other text, kept in a Fenwick tree
     while stretches enter by their ends in the first. Chains that a step would
-    cost more than they have start anew, and chains are cut where texts differ
-    for more than ``GAP`` words. Returns the numbers of the stretches of each
-    chain, in order; no stretch is in two.
+    cost more than they have start anew. Returns the numbers of the stretches
+    of each chain, in order; no stretch is in two.
     """
     if len(stretches) == 1:
         return [[0]]
@@ -122,13 +123,13 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
         come[i] = j if gain > 0 else -1
     used, chains = set(), []
     for i in sorted(range(len(start)), key=lambda i: -score[i]):
-        later = None
+        own = []
         while i >= 0 and i not in used:
             used.add(i)
-            if later is None or start[later] - end[i] > GAP or other_start[later] - other_end[i] > GAP:
-                chains.append([])
-            chains[-1].insert(0, i)
-            later, i = i, come[i]
+            own.append(i)
+            i = come[i]
+        if own:
+            chains.append(own[::-1])
     return chains
 
 
@@ -162,38 +163,102 @@ def _chain_pairs(batches):
         yield chained(held)
 
 
-def _reach(equal: np.ndarray) -> tuple[int, int]:
-    """How far a run of word comparisons is worth going, and the equal words on the way."""
-    if not len(equal):
-        return 0, 0
-    score = np.cumsum(np.where(equal, 1, MISMATCH))
-    best = int(score.argmax())
-    return (best + 1, int(equal[: best + 1].sum())) if score[best] > 0 else (0, 0)
+def _equal_in_order(a: np.ndarray, b: np.ndarray) -> int:
+    """The most words that two runs have in common in the same order, with a bit for each word of ``a`` (Hyyrö, 2004)."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = row = (1 << len(a)) - 1
+    for word in b.tolist():
+        met = row & places.get(word, 0)
+        row = (row + met | row - met) & every
+    return len(a) - row.bit_count()
 
 
-def align(a: np.ndarray, b: np.ndarray, stretches: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Align two texts' word hashes along a chain: (start, end, other start, other end, equal words).
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far two texts are worth following from their beginnings: words of each, and the equal words on the way.
 
-    Words of a stretch are compared one to one. In a gap between stretches,
-    equal words are counted from both sides, which is exact for one edit. Both
-    ends are extended while equal words outweigh differing ones.
+    Behind a difference, the texts go on at the nearest two words that are equal again.
     """
-    equal = 0
-    for k, (start, end, other, _) in enumerate(stretches):
-        equal += int((a[start:end] == b[other : other + end - start]).sum())
-        if k:
-            left, right = a[stretches[k - 1][1] : start], b[stretches[k - 1][3] : other]
-            n = min(len(left), len(right))
-            same = left[:n] == right[:n]
-            ahead = n if same.all() else int(same.argmin())
-            same = (left[len(left) - n :] == right[len(right) - n :])[::-1][: n - ahead]
-            equal += ahead + (len(same) if same.all() else int(same.argmin()))
-    (start, _, other_start, _), (_, end, _, other_end) = stretches[0], stretches[-1]
-    n = min(start, other_start)
-    back, more = _reach((a[start - n : start] == b[other_start - n : other_start])[::-1])
-    n = min(len(a) - end, len(b) - other_end)
-    ahead, further = _reach(a[end : end + n] == b[other_end : other_end + n])
-    return start - back, end + ahead, other_start - back, other_end + ahead, equal + more + further
+    i = j = equal = score = 0
+    best = (0, 0, 0, 0)
+    while True:
+        size = 64
+        while True:
+            n = min(size, len(a) - i, len(b) - j)
+            same = a[i : i + n] == b[j : j + n]
+            run = n if same.all() else int(same.argmin())
+            i, j, equal, score = i + run, j + run, equal + run, score + run
+            if run < size:
+                break
+            size *= 4
+        best = max(best, (score, i, j, equal))
+        x, y = a[i : i + RESUME + 2], b[j : j + RESUME + 2]
+        if min(len(x), len(y)) < 2:
+            break
+        again = np.argwhere((x[:-1, None] == y[None, :-1]) & (x[1:, None] == y[None, 1:]))
+        if not len(again):
+            break
+        skip = again[again.max(1).argmin()].tolist()
+        i, j, score = i + skip[0], j + skip[1], score + MISMATCH * max(skip)
+        if score < best[0] + MISMATCH * RESUME:
+            break
+    return best[1:]
+
+
+def _equal_runs(a: np.ndarray, b: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """The runs of at least three equal words in a chain's stretches: (start, end, other start, other end)."""
+    runs = []
+    for start, end, other, _ in stretches.tolist():
+        turns = np.flatnonzero(np.diff(a[start:end] == b[other : other + end - start], prepend=False, append=False)).reshape(-1, 2)
+        turns = turns[turns[:, 1] - turns[:, 0] >= 3]
+        runs.append(np.concatenate([turns + start, turns + other], 1))
+    return np.concatenate(runs)
+
+
+def align(a: np.ndarray, b: np.ndarray, stretches: np.ndarray, min_words: int, min_equal: float) -> list[tuple[int, int, int, int, int]]:
+    """The passages along a chain of two texts' word hashes: (start, end, other start, other end, equal words).
+
+    Between runs of equal words, all words that are equal in the same order
+    count. Both ends are followed while equal words outweigh differing ones.
+    Where the whole chain has too few equal words, its longest part with enough
+    is taken, and then the longest ones beside it.
+    """
+    runs = _equal_runs(a, b, stretches)
+    if not len(runs):
+        return []
+    equal = runs[:, 1] - runs[:, 0]
+    between = np.array([0, *(_equal_in_order(a[p[1] : q[0]], b[p[3] : q[2]]) for p, q in zip(runs[:-1].tolist(), runs[1:].tolist()))])
+    back, other_back, more = _reach(a[: runs[0, 0]][::-1], b[: runs[0, 2]][::-1])
+    runs[0, 0], runs[0, 2], equal[0] = runs[0, 0] - back, runs[0, 2] - other_back, equal[0] + more
+    ahead, other_ahead, more = _reach(a[runs[-1, 1] :], b[runs[-1, 3] :])
+    runs[-1, 1], runs[-1, 3], equal[-1] = runs[-1, 1] + ahead, runs[-1, 3] + other_ahead, equal[-1] + more
+    so_far = np.cumsum(equal + between)
+
+    found, parts = [], [(0, len(runs))]
+    while parts:
+        low, high = parts.pop()
+        best = (0, 0, 0)
+        for i in range(low, high):
+            if runs[high - 1, 1] - runs[i, 0] <= best[0] or so_far[high - 1] - so_far[i] + equal[i] < min_equal * min_words:
+                break
+            longer = np.maximum(runs[i:high, 1] - runs[i, 0], runs[i:high, 3] - runs[i, 2])
+            enough = np.flatnonzero(so_far[i:high] - so_far[i] + equal[i] >= min_equal * np.maximum(longer, min_words))
+            if len(enough):
+                best = max(best, (int(runs[i + enough[-1], 1] - runs[i, 0]), i, i + int(enough[-1])))
+        length, i, j = best
+        if length:
+            start, end, other, other_end = int(runs[i, 0]), int(runs[j, 1]), int(runs[i, 2]), int(runs[j, 3])
+            # Differing words at the ends count as well, so a passage may need them to be long enough.
+            short = max(0, min_words - min(end - start, other_end - other))
+            ahead = min(short, len(a) - end, len(b) - other_end)
+            back = min(short - ahead, start, other)
+            start, end, other, other_end = start - back, end + ahead, other - back, other_end + ahead
+            count = int(so_far[j] - so_far[i] + equal[i])
+            if min(end - start, other_end - other) >= min_words and count >= min_equal * max(end - start, other_end - other):
+                found.append((start, end, other, other_end, count))
+            parts += [(low, i), (j + 1, high)]
+    return found
 
 
 def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float = 0.8) -> DataFrame:
@@ -230,10 +295,9 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
             rows = []
             for i, (doc_id, other_id, chains) in enumerate(zip(*(part.column(c).to_pylist() for c in range(3)), strict=True)):
                 a, b = hashes[own[i] : own[i + 1]], hashes[own[n + i] : own[n + i + 1]]
-                found = {align(a, b, np.array(c).reshape(-1, 4)) for c in chains}
+                found = {passage for c in chains for passage in align(a, b, np.array(c).reshape(-1, 4), min_words, min_equal)}
                 for start, end, other_start, other_end, equal in sorted(found):
-                    if min(end - start, other_end - other_start) >= min_words and equal >= min_equal * max(end - start, other_end - other_start):
-                        rows += [(doc_id, start, end, other_id, other_start, other_end, equal), (other_id, other_start, other_end, doc_id, start, end, equal)]
+                    rows += [(doc_id, start, end, other_id, other_start, other_end, equal), (other_id, other_start, other_end, doc_id, start, end, equal)]
             columns = list(zip(*rows, strict=True)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 

@@ -84,6 +84,13 @@ def test_chains_follow_both_texts():
     assert sorted(map(tuple, passages.chain(stretches))) == [(0, 1, 3), (2,), (4,)]
 
 
+def test_alignment_counts_equal_words_between_insertions():
+    a = np.arange(100, 160, dtype=np.uint64)
+    b = np.insert(a, [20, 34], [1, 2])
+    assert passages.align(a, b, np.array([[5, 13, 5, 13], [40, 48, 42, 50]]), 50, 0.8) == [(0, 60, 0, 62, 60)]
+    assert passages.align(a, b, np.array([[5, 13, 5, 13]]), 50, 0.8) == [(0, 60, 0, 62, 60)]
+
+
 def test_mix_meets_targets(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("preference", F.col("doc_id") % 3 + 1).withColumn("size", F.lit("clash"))
     weights = spark.createDataFrame([(f"src{i}", float(1 + i % 4)) for i in range(19)], "source string, weight double")
