@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.near_duplicates import texts_of
+from shelfspark.llm.shared_seeds import MATCHES, left_matches, part_count, seed_size, shared_seeds, sorted_matches
 from shelfspark.llm.words import PLAIN_WORDS, U64, Words, byte_slices, shingles, text_blocks
 from shelfspark.session import fresh_work_path
 
@@ -19,10 +20,13 @@ CHOICE = 16
 FREQUENT, SPREAD = 1000, 64
 #: A gap of so many words in both texts costs a chain as much as a seed brings.
 GAP = 32
-#: Score of a differing word when a passage's ends are extended; an equal one scores 1.
+#: Score of a differing word when a passage's ends are first extended; an equal one scores 1.
 MISMATCH = -3
 #: So many words may differ in a row there.
 RESUME = 8
+#: Short seeds are matched with so many documents.
+FIRST_PARTNERS = 16
+CHAINS = "doc_id long, other_id long, stretches array<long>"
 
 
 def _chosen_seeds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,8 +137,11 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
     return chains
 
 
-def _chain_pairs(batches):
-    """Chain the matches (doc_id, other_id, word, other_word), which come sorted, of each pair of documents."""
+def _chain_pairs(batches, size: int = SEED_WORDS, least: int = 0):
+    """Chain the matches (doc_id, other_id, word, other_word) of each pair of documents, which come sorted.
+
+    Seeds have ``size`` words. Chains whose stretches have fewer than ``least`` words are dropped.
+    """
 
     def chained(rows: np.ndarray):
         same = (np.diff(rows[:, 0]) == 0) & (np.diff(rows[:, 1]) == 0)
@@ -142,14 +149,15 @@ def _chain_pairs(batches):
         on = same & (step == np.diff(rows[:, 3])) & (step <= GAP)
         begins = np.flatnonzero(np.concatenate([[True], ~on]))
         ends = np.append(begins[1:], len(rows)) - 1
-        stretches = np.stack([rows[begins, 2], rows[ends, 2] + SEED_WORDS, rows[begins, 3], rows[ends, 3] + SEED_WORDS], 1)
+        stretches = np.stack([rows[begins, 2], rows[ends, 2] + size, rows[begins, 3], rows[ends, 3] + size], 1)
+        lengths = stretches[:, 1] - stretches[:, 0]
         pair = np.flatnonzero(np.concatenate([[True], (np.diff(rows[begins, :2], axis=0) != 0).any(1)]))
         out = []
         for a, b in zip(pair, np.append(pair[1:], len(begins))):
             doc_id, other_id = rows[begins[a], :2].tolist()
-            out += [(doc_id, other_id, stretches[a:b][own].ravel().tolist()) for own in chain(stretches[a:b])]
-        columns = list(zip(*out, strict=True))
-        return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "other_id", "stretches"])
+            out += [(doc_id, other_id, stretches[a:b][own].ravel().tolist()) for own in chain(stretches[a:b]) if lengths[a:b][own].sum() >= least]
+        columns = list(zip(*out, strict=True)) or [()] * 3
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "other_id", "stretches"])
 
     held = np.zeros((0, 4), np.int64)
     for batch in batches:
@@ -175,7 +183,7 @@ def _equal_in_order(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+def _reach(a: np.ndarray, b: np.ndarray, mismatch: int) -> tuple[int, int, int]:
     """How far two texts are worth following from their beginnings: words of each, and the equal words on the way.
 
     Behind a difference, the texts go on at the nearest two words that are equal again.
@@ -200,12 +208,25 @@ def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         if not len(again):
             break
         skip = again[again.max(1).argmin()].tolist()
-        i, j, score = i + skip[0], j + skip[1], score + MISMATCH * max(skip)
-        if score < best[0] + MISMATCH * RESUME:
+        i, j, score = i + skip[0], j + skip[1], score + mismatch * max(skip)
+        if score < best[0] + mismatch * RESUME:
             break
     return best[1:]
 
 
+def _ends(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Pieces that a passage can be continued by, each worth less than the one before: words of each text, and equal words."""
+    pieces, i, j = [], 0, 0
+    for mismatch in (MISMATCH, -1):
+        piece = _reach(a[i:], b[j:], mismatch)
+        if piece[2]:
+            pieces.append(piece)
+            i, j = i + piece[0], j + piece[1]
+    if min(len(a) - i, len(b) - j) > 1 and a[i + 1] == b[j + 1]:
+        pieces.append((2, 2, 1))
+    return pieces
+
+
 def _equal_runs(a: np.ndarray, b: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     """The runs of at least three equal words in a chain's stretches: (start, end, other start, other end)."""
     runs = []
@@ -229,10 +250,19 @@ def align(a: np.ndarray, b: np.ndarray, stretches: np.ndarray, min_words: int, m
         return []
     equal = runs[:, 1] - runs[:, 0]
     between = np.array([0, *(_equal_in_order(a[p[1] : q[0]], b[p[3] : q[2]]) for p, q in zip(runs[:-1].tolist(), runs[1:].tolist()))])
-    back, other_back, more = _reach(a[: runs[0, 0]][::-1], b[: runs[0, 2]][::-1])
-    runs[0, 0], runs[0, 2], equal[0] = runs[0, 0] - back, runs[0, 2] - other_back, equal[0] + more
-    ahead, other_ahead, more = _reach(a[runs[-1, 1] :], b[runs[-1, 3] :])
-    runs[-1, 1], runs[-1, 3], equal[-1] = runs[-1, 1] + ahead, runs[-1, 3] + other_ahead, equal[-1] + more
+    before, after = ([], [])
+    start, other = runs[0, [0, 2]].tolist()
+    for back, other_back, more in _ends(a[:start][::-1], b[:other][::-1]):
+        before.insert(0, (start - back, start, other - other_back, other, more))
+        start, other = start - back, other - other_back
+    end, other_end = runs[-1, [1, 3]].tolist()
+    for ahead, other_ahead, more in _ends(a[end:], b[other_end:]):
+        after.append((end, end + ahead, other_end, other_end + other_ahead, more))
+        end, other_end = end + ahead, other_end + other_ahead
+    ends = [np.array(x, np.int64).reshape(-1, 5) for x in (before, after)]
+    runs = np.concatenate([ends[0][:, :4], runs, ends[1][:, :4]])
+    equal = np.concatenate([ends[0][:, 4], equal, ends[1][:, 4]])
+    between = np.pad(between, (len(before), len(after)))
     so_far = np.cumsum(equal + between)
 
     found, parts = [], [(0, len(runs))]
@@ -249,10 +279,10 @@ def align(a: np.ndarray, b: np.ndarray, stretches: np.ndarray, min_words: int, m
         length, i, j = best
         if length:
             start, end, other, other_end = int(runs[i, 0]), int(runs[j, 1]), int(runs[i, 2]), int(runs[j, 3])
-            # Differing words at the ends count as well, so a passage may need them to be long enough.
+            # A passage whose first or last word differs needs that word to be long enough.
             short = max(0, min_words - min(end - start, other_end - other))
-            ahead = min(short, len(a) - end, len(b) - other_end)
-            back = min(short - ahead, start, other)
+            ahead = min(short, 1, len(a) - end, len(b) - other_end)
+            back = min(short - ahead, 1, start, other)
             start, end, other, other_end = start - back, end + ahead, other - back, other_end + ahead
             count = int(so_far[j] - so_far[i] + equal[i])
             if min(end - start, other_end - other) >= min_words and count >= min_equal * max(end - start, other_end - other):
@@ -261,27 +291,9 @@ def align(a: np.ndarray, b: np.ndarray, stretches: np.ndarray, min_words: int, m
     return found
 
 
-def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float = 0.8) -> DataFrame:
-    """Find passages that documents share, word for word or nearly so.
-
-    Returns a row for each passage of a document and another that has it too:
-    doc_id, start, end (words, end exclusive), other_id, other_start,
-    other_end, equal_words. Words are runs of ASCII letters, digits and
-    non-ASCII characters, without regard to the case of A to Z. Passages have
-    ``min_words`` at least in both documents, and ``min_equal`` of the longer
-    side's words are equal. Documents without such a passage have no row; so
-    do null, empty and shorter texts, and rows without doc_id. Rows that share
-    a doc_id are one document. Other columns are ignored, whatever their names.
-
-    Every occurrence of a seed is matched with the document of smallest id
-    that has it, not with every other, so a passage in very many documents
-    costs one match for each of them; every such document is reported with
-    that one, and that one with each of them. A seed that the other document
-    repeats is matched at its first place there.
-    """
+def _aligned(chains: DataFrame, documents: DataFrame, min_words: int, min_equal: float) -> DataFrame:
+    """The passages along chains (doc_id, other_id, stretches), a row for each side."""
     spark = documents.sparkSession
-    matches = _matches(_seeds(documents))
-    chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "word", "other_word").mapInArrow(_chain_pairs, "doc_id long, other_id long, stretches array<long>")
     path = fresh_work_path(spark, "chains")
     chains.groupBy("doc_id", "other_id").agg(F.collect_list("stretches").alias("chains")).write.parquet(path)
 
@@ -306,3 +318,50 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
     texts = texts_of(documents, pairs.select("doc_id").union(pairs.select("other_id")))
     pairs = pairs.join(texts.withColumnRenamed("text", "text_a"), "doc_id").join(texts.toDF("other_id", "text_b"), "other_id")
     return pairs.select("doc_id", "other_id", "chains", "text_a", "text_b").mapInArrow(aligned, ", ".join(f"{n} long" for n in names))
+
+
+def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float = 0.8) -> DataFrame:
+    """Find passages that documents share, word for word or nearly so.
+
+    Returns a row for each passage of a document and another that has it too:
+    doc_id, start, end (words, end exclusive), other_id, other_start,
+    other_end, equal_words. Words are runs of ASCII letters, digits and
+    non-ASCII characters, without regard to the case of A to Z. Passages have
+    ``min_words`` at least in both documents, and ``min_equal`` of the longer
+    side's words are equal. Documents without such a passage have no row; so
+    do null, empty and shorter texts, and rows without doc_id. Rows that share
+    a doc_id are one document. Other columns are ignored, whatever their names.
+
+    Every occurrence of a long seed is matched with the document of smallest
+    id that has it, not with every other, so a passage in very many documents
+    costs one match for each of them; every such document is reported with
+    that one, and that one with each of them. What lies outside the passages
+    found is then matched by short seeds with the first documents that have
+    them. A part of a passage that is already reported is not
+    reported again with each further document.
+    """
+    spark = documents.sparkSession
+
+    def passages_of(chains: DataFrame) -> DataFrame:
+        path = fresh_work_path(spark, "passages")
+        _aligned(chains, documents, min_words, min_equal).write.parquet(path)
+        return spark.read.parquet(path)
+
+    matches = _matches(_seeds(documents))
+    chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "word", "other_word")
+    found = passages_of(chains.mapInArrow(_chain_pairs, CHAINS))
+
+    size, enough = seed_size(min_words, min_equal)
+    window, parts = min_words - size + 1, part_count(documents)
+    path = fresh_work_path(spark, "shared-seeds")
+    shared_seeds(documents, size, parts).write.parquet(path)
+    seeds = spark.read.parquet(path)
+
+    def chained(table: pa.Table) -> pa.Table:
+        batches = list(_chain_pairs([sorted_matches(table, window)], size, MATCHES + size - 1))
+        return pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("stretches", pa.list_(pa.int64()))]))
+
+    matches, frequent = left_matches(seeds, found, size, window, enough, parts, FIRST_PARTNERS)
+    if not frequent:
+        return found
+    return found.union(passages_of(matches.groupBy("target").applyInArrow(chained, CHAINS))).distinct()

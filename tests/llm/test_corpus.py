@@ -91,6 +91,19 @@ def test_alignment_counts_equal_words_between_insertions():
     assert passages.align(a, b, np.array([[5, 13, 5, 13]]), 50, 0.8) == [(0, 60, 0, 62, 60)]
 
 
+def test_passages_with_evenly_spread_edits(spark):
+    random = np.random.default_rng(4)
+    fresh = lambda n: [f"v{i}" for i in random.integers(0, 10**6, n)]
+    texts = []
+    for every in (5, 8, 10, 12):
+        for length in (50, 60, 200):
+            passage, first = fresh(length), random.integers(0, every)
+            edited = [f"edit{random.integers(0, 10**6)}" if i % every == first else word for i, word in enumerate(passage)]
+            texts += [fresh(60) + passage + fresh(60), fresh(30) + edited + fresh(90)]
+    rows = passages.shared_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(i, i ^ 1) for i in range(len(texts))}
+
+
 def test_mix_meets_targets(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("preference", F.col("doc_id") % 3 + 1).withColumn("size", F.lit("clash"))
     weights = spark.createDataFrame([(f"src{i}", float(1 + i % 4)) for i in range(19)], "source string, weight double")
