@@ -24,7 +24,7 @@ GAP = 32
 MISMATCH = -3
 #: So many words may differ in a row there.
 RESUME = 8
-#: Short seeds are matched with so many documents.
+#: Short seeds are first matched with so many documents, and with so many times more in each further round.
 FIRST_PARTNERS = 16
 CHAINS = "doc_id long, other_id long, stretches array<long>"
 
@@ -336,8 +336,9 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
     id that has it, not with every other, so a passage in very many documents
     costs one match for each of them; every such document is reported with
     that one, and that one with each of them. What lies outside the passages
-    found is then matched by short seeds with the first documents that have
-    them. A part of a passage that is already reported is not
+    found is then matched by short seeds, first with few and then with ever
+    more of the documents that have them, until no seed is left that can lead
+    to another passage. A part of a passage that is already reported is not
     reported again with each further document.
     """
     spark = documents.sparkSession
@@ -361,7 +362,12 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
         batches = list(_chain_pairs([sorted_matches(table, window)], size, MATCHES + size - 1))
         return pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("stretches", pa.list_(pa.int64()))]))
 
-    matches, frequent = left_matches(seeds, found, size, window, enough, parts, FIRST_PARTNERS)
-    if not frequent:
-        return found
-    return found.union(passages_of(matches.groupBy("target").applyInArrow(chained, CHAINS))).distinct()
+    limit = FIRST_PARTNERS
+    while True:
+        matches, frequent = left_matches(seeds, found, size, window, enough, parts, limit)
+        if not frequent:
+            return found
+        found = found.union(passages_of(matches.groupBy("target").applyInArrow(chained, CHAINS))).distinct()
+        if frequent <= limit:
+            return found
+        limit *= FIRST_PARTNERS

@@ -104,6 +104,17 @@ def test_passages_with_evenly_spread_edits(spark):
     assert {(r.doc_id, r.other_id) for r in rows} == {(i, i ^ 1) for i in range(len(texts))}
 
 
+def test_passages_behind_earlier_excerpts(spark):
+    random = np.random.default_rng(5)
+    fresh = lambda n: [f"v{i}" for i in random.integers(0, 10**6, n)]
+    passage = fresh(60)
+    excerpts = [fresh(50) + passage[i % 21 : i % 21 + 40] + fresh(50) for i in range(40)]
+    edited = [f"edit{i}" if i % 10 == 9 else word for i, word in enumerate(passage)]
+    texts = [*excerpts, fresh(70) + passage + fresh(30), fresh(10) + passage + fresh(80), fresh(10) + edited + fresh(20)]
+    rows = passages.shared_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id for r in rows} == {40, 41, 42}
+
+
 def test_mix_meets_targets(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("preference", F.col("doc_id") % 3 + 1).withColumn("size", F.lit("clash"))
     weights = spark.createDataFrame([(f"src{i}", float(1 + i % 4)) for i in range(19)], "source string, weight double")
