@@ -186,46 +186,95 @@ class KMeansFit:
 # Points per partition of the k-means input: each Lloyd iteration is one
 # Spark job, so small point sets run in few tasks and large ones spread out.
 POINTS_PER_PARTITION = 1_000_000
-# Seeding sample: k-means++ runs on at most this many hash-chosen points.
-SEED_SAMPLE_SIZE = 10_000
+# Rounds of k-means||, each of which picks this many candidates for every cluster.
+SEED_ROUNDS = 5
+CANDIDATES_PER_CLUSTER = 4
+# Starts tried on the candidates for every k.
+STARTS = 8
 
 
-def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007) on a bounded sample."""
-    sample = np.unique(sample, axis=0)
-    first = int(rng.integers(len(sample)))
-    centers = [sample[first]]
-    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
+def _squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+
+
+def seed_candidates(distinct: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for the starting centers of up to ``k`` clusters and their weights, by k-means|| (Bahmani et al., 2012).
+
+    ``distinct`` has each point ``x`` once, with its count ``n``. Every round
+    picks points from all of them, with chances by count times squared distance
+    to the candidates so far: those with the smallest -log(u) / (n * d2), where
+    u is a hash of the point, so the same points always give the same
+    candidates. A candidate's weight is the number of points nearest to it.
+    """
+    size = CANDIDATES_PER_CLUSTER * k
+    first = distinct.orderBy(F.xxhash64(F.lit(seed), "x"), "x").first()
+    candidates = np.array([first["x"]], dtype=float)
+
+    def pick(centers):
+        def run(batches):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                d2 = _squared_distances(np.stack(pdf["x"].to_numpy()).astype(float), centers).min(axis=1)
+                u = ((pdf["hash"].to_numpy().astype(np.uint64) >> np.uint64(11)) + 0.5) / 2.0**53
+                far = d2 > 0
+                yield pd.DataFrame({"x": pdf["x"][far], "rank": -np.log(u[far]) / (pdf["n"].to_numpy()[far] * d2[far])}).nsmallest(size, "rank", keep="all")
+
+        return run
+
+    def weigh(batches):
+        weights = np.zeros(len(candidates), dtype=np.int64)
+        for pdf in batches:
+            if not pdf.empty:
+                nearest = _squared_distances(np.stack(pdf["x"].to_numpy()).astype(float), candidates).argmin(axis=1)
+                np.add.at(weights, nearest, pdf["n"].to_numpy())
+        yield pd.DataFrame({"candidate": np.arange(len(weights)), "n": weights})
+
+    for number in range(SEED_ROUNDS):
+        hashed = distinct.select("x", "n", F.xxhash64(F.lit(seed), F.lit(number), "x").alias("hash"))
+        picked = hashed.mapInPandas(pick(candidates), "x array<double>, rank double").orderBy("rank", "x").limit(size).collect()
+        if not picked:
+            break
+        candidates = np.concatenate([candidates, np.array([r["x"] for r in picked], dtype=float)])
+    rows = distinct.select("x", "n").mapInPandas(weigh, "candidate long, n long").groupBy("candidate").agg(F.sum("n").alias("n")).collect()
+    weights = np.zeros(len(candidates))
+    for r in rows:
+        weights[r["candidate"]] = r["n"]
+    return candidates, weights
+
+
+def _kmeanspp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding (Arthur and Vassilvitskii, 2007) on distinct weighted points."""
+    centers = [points[int(rng.choice(len(points), p=weights / weights.sum()))]]
+    d2 = ((points - centers[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            choices = np.flatnonzero(~np.any(np.all(sample[:, None, :] == np.array(centers)[None], axis=2), axis=1))
-            nxt = int(choices[0]) if len(choices) else int(rng.integers(len(sample)))
-        else:
-            nxt = int(rng.choice(len(sample), p=d2 / total))
-        centers.append(sample[nxt])
-        d2 = np.minimum(d2, ((sample - sample[nxt]) ** 2).sum(axis=1))
+        centers.append(points[int(rng.choice(len(points), p=weights * d2 / (weights * d2).sum()))])
+        d2 = np.minimum(d2, ((points - centers[-1]) ** 2).sum(axis=1))
     return np.array(centers, dtype=float)
 
 
-def _refine_on_sample(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> np.ndarray:
-    """Lloyd iterations on the bounded seeding sample, so that the passes
-    over all points start next to a fixed point and only polish it."""
+def _refine(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> np.ndarray:
+    """Lloyd iterations on the weighted candidates, so that the passes over
+    all points start next to a fixed point and only polish it."""
     c = centers.copy()
     for _ in range(max_iter):
-        d2 = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        lab = d2.argmin(axis=1)
+        lab = _squared_distances(points, c).argmin(axis=1)
         new = c.copy()
         for j in range(len(c)):
-            members = sample[lab == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
+            if weights[lab == j].sum() > 0:
+                new[j] = np.average(points[lab == j], axis=0, weights=weights[lab == j])
         if np.array_equal(new, c):
             break
         c = new
     return c
 
 
+def _start(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """The cheapest of several refined k-means++ starts on the weighted candidates."""
+    starts = [_refine(points, weights, _kmeanspp(points, weights, k, rng)) for _ in range(STARTS)]
+    return min(starts, key=lambda c: float(weights @ _squared_distances(points, c).min(axis=1)))
+
+
 def _partial_sums(centers: dict[int, np.ndarray], dims: int):
     """Per task: for every k, assign each point to its nearest center and
     emit per-cluster coordinate sums, counts and squared distances."""
@@ -294,8 +343,8 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
     ``points`` has an array column ``x``. It is checkpointed to the shared
     folder first, which fixes its partitioning (so seeded runs repeat) and
     cuts the lineage that the iterations would otherwise replay after a lost
-    executor. Every k is seeded by k-means++ on a hash-chosen sample of at
-    most SEED_SAMPLE_SIZE points and refined by Lloyd on that sample; then
+    executor. Every k is seeded by k-means++ on weighted candidates that
+    k-means|| draws from all points, and refined by Lloyd on them; then
     all k iterate together over all points, one pass per iteration, until
     each reaches a fixed point. A k whose fixed point leaves a cluster empty is
     seeded again. Returns (curve rows [(k, sse)], fits by k, points).
@@ -303,21 +352,19 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
     pts = points.checkpoint(eager=True)
     n = pts.count()
     pts = pts.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION)))
-    distinct = pts.select("x").distinct().count()
-    k_hi = min(k_max, distinct)
+    distinct = pts.groupBy("x").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    k_hi = min(k_max, distinct.count())
     curve: list[tuple[int, float]] = []
     fits: dict[int, KMeansFit] = {}
     if k_hi >= 1:
         curve.append((1, total_sse(pts, dims)))
     ks = list(range(2, k_hi + 1))
     if ks:
-        # Distinct points, so that one with very many copies can't fill the sample.
-        sample_rows = pts.select("x").distinct().orderBy(F.xxhash64(F.col("x")), F.col("x")).limit(SEED_SAMPLE_SIZE).collect()
-        sample = np.array([list(r["x"]) for r in sample_rows], dtype=float)
+        candidates, weights = seed_candidates(distinct, k_hi, seed)
         pending = ks
         for attempt in range(attempts):
             inits = {
-                k: _refine_on_sample(sample, _kmeanspp(sample, k, np.random.default_rng([seed, k, attempt])))
+                k: _start(candidates, weights, k, np.random.default_rng([seed, k, attempt]))
                 for k in pending
             }
             result = lloyd_sweep(pts, dims, inits, max_iter)
