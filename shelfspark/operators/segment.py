@@ -183,9 +183,6 @@ class KMeansFit:
     sizes: list[int]
 
 
-# Points per partition of the k-means input: each Lloyd iteration is one
-# Spark job, so small point sets run in few tasks and large ones spread out.
-POINTS_PER_PARTITION = 1_000_000
 # Rounds of k-means||, each of which picks this many candidates for every cluster.
 SEED_ROUNDS = 5
 CANDIDATES_PER_CLUSTER = 4
@@ -350,8 +347,6 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
     seeded again. Returns (curve rows [(k, sse)], fits by k, points).
     """
     pts = points.checkpoint(eager=True)
-    n = pts.count()
-    pts = pts.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION)))
     distinct = pts.groupBy("x").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     k_hi = min(k_max, distinct.count())
     curve: list[tuple[int, float]] = []

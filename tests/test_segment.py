@@ -190,5 +190,6 @@ def test_store_segments_are_a_numbered_fixed_point(spark, small):
 def test_kmeans_starts_in_a_small_far_group(spark):
     near = spark.range(60_000).select(F.array(F.col("id") % 2 * 10 + F.rand(1), F.rand(2)).alias("x"))
     far = spark.range(5).select(F.array(F.lit(1000.0) + F.rand(3), F.rand(4)).alias("x"))
-    _, fits, _ = segment.kmeans_sweep(near.union(far), 2, 2, seed=3)
+    _, fits, points = segment.kmeans_sweep(near.union(far), 2, 2, seed=3)
     assert sorted(fits[2].sizes) == [5, 60_000]
+    assert points.rdd.getNumPartitions() == near.union(far).rdd.getNumPartitions() > 1
