@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import re
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.huffman import Code, code_lengths, decode
+from shelfspark.llm.piece_encoder import BytePairEncoder, TextPieces
 from shelfspark.llm.words import byte_slices, text_blocks
 from shelfspark.session import fresh_work_path
 
@@ -23,52 +21,12 @@ MAX_BITS = 18
 BLOCK_IDS = 1 << 20
 #: Ids in a part, about.
 PART_IDS = 1 << 23
-#: Pieces of text whose ids a worker remembers. When there are more, it keeps the half that it met first, as common words come early.
-REMEMBERED = 300_000
-
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACE_RUN = re.compile(f"[{_SPACE}][{_SPACE}]")
-_SPACED_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
-
-def _pieces(text: str) -> list[str]:
-    """Cut a text before white space, into pieces that byte-level tokenizers encode independently."""
-    if not text:
-        return []
-    if _SPACE_RUN.search(text):
-        return _SPACED_PIECE.findall(text)
-    first, *rest = text.replace("\n", " \n").split(" ")
-    return [first, *[p if p[:1] == "\n" else " " + p for p in rest]] if first else [p if p[:1] == "\n" else " " + p for p in rest]
-
-
-class _Encoder:
-    """Encodes texts piece by piece and remembers the ids of pieces seen before."""
-
-    def __init__(self, definition: str, kind: type):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.kind = kind
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        pieces = [_pieces(t) for t in texts]
-        new = list({p for of in pieces for p in of if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-            new = list({p for of in pieces for p in of if p not in self.known})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(encoded.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, of)) for of in pieces]
 
 
 @lru_cache(1)
-def _encoder(definition: str, kind: type) -> _Encoder:
+def _encoder(definition: str) -> BytePairEncoder:
     """One encoder for all tasks of a worker."""
-    return _Encoder(definition, kind)
+    return BytePairEncoder(definition)
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str, end_id: int | None = 0) -> DataFrame:
@@ -83,15 +41,16 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, end_id: int | None =
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    end = b"" if end_id is None else np.array([end_id], kind).tobytes()
 
     def encode(batches):
-        encoder = _encoder(definition.value, kind)
-        for batch, _, _ in text_blocks(batches):
-            ids = encoder.ids([t or "" for t in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"])
+        encoder = _encoder(definition.value)
+        for batch, data, bounds in text_blocks(batches):
+            ids, begins = encoder.ids(TextPieces(data, bounds))
+            if end_id is not None:
+                ids, begins = np.insert(ids, begins[1:], end_id), begins + np.arange(len(begins))
+            values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(begins * ids.itemsize), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), values.cast(pa.binary())], ["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
