@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, near_duplicates, passages, personal_data, quality_classifier, quality_rules, source_mix, token_files, toxicity
+from shelfspark.llm import decontamination, language, lexical_search, near_duplicates, passages, personal_data, quality_classifier, quality_rules, sharding, source_mix, token_files, toxicity
 from shelfspark.llm.labelled import in_fold, labelled_sample, outside_fold
 from shelfspark.session import fresh_work_path
 
@@ -110,3 +110,20 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that documents share, word for word or nearly so."""
     return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty best documents for each benchmark item, by the words they have in common."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Equal weights of the shards that the corpus is dealt to.
+SHARD_WEIGHTS = (1.0,) * 16
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document and its place there, and where it would be with one shard more."""
+    text = F.coalesce("text", F.lit(""))
+    figures = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.place_in_shards(figures, SHARD_WEIGHTS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", (*SHARD_WEIGHTS, 1.0)).alias("grown_shard"))
