@@ -174,10 +174,9 @@ class SentencePieceEncoder(PieceEncoder):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=model)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any(re.search("[^▁]▁|.\n", p, re.DOTALL) for p in pieces):
+        self.tokens = sentence_piece_tokens(self.model)
+        if any(re.search(b"[^ ] |.\n", t, re.DOTALL) for t in self.tokens):
             raise ValueError("this vocabulary has tokens that reach over the beginning of a word")
-        self.tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         super().__init__(self.tokens)
 
     def _behind(self, texts: list[str]) -> list[np.ndarray]:
@@ -191,3 +190,9 @@ class SentencePieceEncoder(PieceEncoder):
     def encode_each(self, texts: list[str]) -> list[np.ndarray]:
         spelled = lambda ids: b"".join(map(self.tokens.__getitem__, ids.tolist()))
         return [ids if spelled(ids) == t.encode() else ids[:0] for t, ids in zip(texts, self._behind(texts), strict=True)]
+
+
+def sentence_piece_tokens(model) -> list[bytes]:
+    """The bytes of each token of a SentencePiece vocabulary, by id; empty for control tokens."""
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
