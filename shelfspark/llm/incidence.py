@@ -9,6 +9,11 @@ import numpy as np
 from shelfspark.llm.piece_encoder import gathered
 
 
+def _begins(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Where the entries of each number from 0 to ``size`` begin once they are sorted."""
+    return np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=size))])
+
+
 @dataclass(frozen=True)
 class Rows:
     """A sparse matrix of counts: row i has ``values[k]`` in ``columns[k]`` for k from begins[i] to begins[i + 1]."""
@@ -31,7 +36,7 @@ class Rows:
     def transposed(self, n_columns: int) -> Rows:
         rows = np.repeat(np.arange(len(self.begins) - 1), np.diff(self.begins))
         order = np.argsort(self.columns, kind="stable")
-        return Rows(np.searchsorted(self.columns[order], np.arange(n_columns + 1)), rows[order], self.values[order])
+        return Rows(_begins(self.columns, n_columns), rows[order], self.values[order])
 
     def __matmul__(self, other: Rows) -> Rows:
         """Gustavson's product: row i is the sum of the other's rows k, times this one's (i, k), and so needs no other row."""
@@ -47,7 +52,7 @@ class Rows:
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
         summed = np.add.reduceat(values, first) if len(first) else values
         rows, columns = np.divmod(keys[first], width)
-        return Rows(np.searchsorted(rows, np.arange(len(self.begins))), columns, summed)
+        return Rows(_begins(rows, len(self.begins) - 1), columns, summed)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Row and column of each entry."""
