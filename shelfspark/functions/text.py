@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ WIDTH_PATTERN = r'(?i)^([0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?: *(?:in|in\.|inch|inches
 # The older width rule: the leftmost match of digits, any one character, digits.
 LEGACY_WIDTH_PATTERN = r"(\d+.\d+)"
 
-# Separator between the description and the brand in single-sheet product labels.
-PRODUCT_BRAND_SEPARATOR = " - "
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -69,15 +68,7 @@ def legacy_width_inches(text_col) -> Column:
     return F.when(m.rlike(r"^[0-9]+[.0-9][0-9]+$"), m.cast("double"))
 
 
-def product_brand_text(label_col) -> Column:
+def product_brand_text(label_col, separator: str = " - ") -> Column:
     """The raw second field of a '<text> - <brand>' label; NULL if there is none."""
-    parts = F.split(_col(label_col), PRODUCT_BRAND_SEPARATOR, -1)
+    parts = F.split(_col(label_col), re.escape(separator), -1)
     return F.try_element_at(parts, F.lit(2))
-
-
-def capitalised_brand_label(label_col) -> Column:
-    """Brand words in a column label: the first one or two words of two or
-    more capitals, joined by a space; NULL if there are none."""
-    words = F.regexp_extract_all(_col(label_col), F.lit(r"\b[A-Z][A-Z]+\b"), 0)
-    first_two = F.slice(words, 1, 2)
-    return F.when(F.size(words) > 0, F.array_join(first_two, " "))

@@ -108,7 +108,8 @@ def fit_pca(features: DataFrame, d: int) -> PcaFit:
     axes = model.pc.toArray().copy()
     for j in range(axes.shape[1]):
         col = axes[:, j]
-        lead = int(np.argmax(np.abs(col)))
+        size = np.abs(col)
+        lead = int(np.argmax(size >= size.max() - 1e-9))  # entries that differ by rounding alone are tied
         if col[lead] < 0:
             axes[:, j] = -col
     ratios = [float(r) for r in model.explainedVariance.toArray()]
@@ -334,8 +335,8 @@ def lloyd_sweep(pts: DataFrame, dims: int, inits: dict[int, np.ndarray], max_ite
     return done
 
 
-def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter: int = 300, attempts: int = 5):
-    """Cost curve of k-means for k = 1 .. min(k_max, distinct points).
+def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter: int = 300, attempts: int = 5, k: int | None = None):
+    """Cost curve of k-means for k = 1 .. min(k_max, distinct points), or for the given ``k`` alone.
 
     ``points`` has an array column ``x``. It is checkpointed to the shared
     folder first, which fixes its partitioning (so seeded runs repeat) and
@@ -344,37 +345,36 @@ def kmeans_sweep(points: DataFrame, dims: int, k_max: int, seed: int, max_iter:
     k-means|| draws from all points, and refined by Lloyd on them; then
     all k iterate together over all points, one pass per iteration, until
     each reaches a fixed point. A k whose fixed point leaves a cluster empty is
-    seeded again. Returns (curve rows [(k, sse)], fits by k, points).
+    seeded again. A given ``k`` above the number of distinct points is an error.
+    Returns (curve rows [(k, sse)], fits by k, points).
     """
     pts = points.checkpoint(eager=True)
     distinct = pts.groupBy("x").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    k_hi = min(k_max, distinct.count())
+    n_distinct = distinct.count()
+    if k is not None and not 1 <= k <= n_distinct:
+        raise ValueError(f"k must be from 1 to the number of distinct points, {n_distinct}; got {k}")
+    k_hi = k or min(k_max, n_distinct)
     curve: list[tuple[int, float]] = []
     fits: dict[int, KMeansFit] = {}
-    if k_hi >= 1:
+    if k_hi >= 1 and k in (None, 1):
         curve.append((1, total_sse(pts, dims)))
-    ks = list(range(2, k_hi + 1))
+    ks = list(range(2, k_hi + 1)) if k is None else [k] if k > 1 else []
     if ks:
         candidates, weights = seed_candidates(distinct, k_hi, seed)
         pending = ks
         for attempt in range(attempts):
             inits = {
-                k: _start(candidates, weights, k, np.random.default_rng([seed, k, attempt]))
-                for k in pending
+                n: _start(candidates, weights, n, np.random.default_rng([seed, n, attempt]))
+                for n in pending
             }
             result = lloyd_sweep(pts, dims, inits, max_iter)
-            pending = []
-            for k, fit in result.items():
-                if fit is not None and min(fit.sizes) > 0:
-                    fits[k] = fit
-                else:
-                    pending.append(k)
+            fits |= {n: fit for n, fit in result.items() if fit is not None and min(fit.sizes) > 0}
+            pending = [n for n in pending if n not in fits]
             if not pending:
                 break
         if pending:
             raise RuntimeError(f"k-means did not converge to non-empty clusters for k = {sorted(pending)}")
-        for k in sorted(fits):
-            curve.append((k, fits[k].sse))
+        curve += [(n, fit.sse) for n, fit in fits.items()]
     curve.sort()
     return curve, fits, pts
 
@@ -405,10 +405,7 @@ def label_points(pts: DataFrame, fit: KMeansFit | None, dims: int, key_cols=KEYS
             (F.col("x")[0] - F.lit(c[0])) * (F.col("x")[0] - F.lit(c[0])))
         for c in ordered
     ]
-    best = F.struct(dist[0].alias("d"), F.lit(0).alias("j"))
-    for j in range(1, len(dist)):
-        cand = F.struct(dist[j].alias("d"), F.lit(j).alias("j"))
-        best = F.when(cand["d"] < best["d"], cand).otherwise(best)
+    best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(j).alias("j")) for j, d in enumerate(dist)]))
     cent_map = F.create_map(*[x for j, c in enumerate(ordered) for x in (F.lit(j), F.array(*[F.lit(v) for v in c]))])
     labelled = pts.withColumn("cluster", best["j"].cast("int"))
     return labelled.select(*key_cols, "x", "cluster", F.element_at(cent_map, F.col("cluster")).alias("centroid"))

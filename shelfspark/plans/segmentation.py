@@ -1,7 +1,8 @@
-"""Store segmentation of one analysis, in three variants.
+"""Store segmentation of one analysis, in four variants.
 
 ``pca``         sales-share vectors, two principal components, k-means (the default)
 ``raw``         k-means directly on the unscaled sales-share vectors
+``scaled``      k-means directly on min-max scaled shares
 ``scaled_pca``  min-max scaled shares, two principal components, k-means
 
 Clusters never change the recommendations; they label the master and radar
@@ -21,7 +22,7 @@ from shelfspark.plans.shelf import ShelfAnalysis
 
 log = logging.getLogger(__name__)
 
-VARIANTS = ("pca", "raw", "scaled_pca")
+VARIANTS = ("raw", "scaled", "pca", "scaled_pca")
 
 
 class Segmentation:
@@ -32,6 +33,11 @@ class Segmentation:
         self.variant = variant
         self.requested_k = k
 
+    @property
+    def projected(self) -> bool:
+        """Whether principal components are clustered instead of the shares themselves."""
+        return self.variant in ("pca", "scaled_pca")
+
     @property
     def config(self):
         return self.analysis.config
@@ -46,7 +52,7 @@ class Segmentation:
 
     @cached_property
     def input_features(self) -> DataFrame:
-        if self.variant == "scaled_pca":
+        if self.variant in ("scaled", "scaled_pca"):
             return segment.minmax_scaled(self.features, self.dims)
         return self.features
 
@@ -63,18 +69,18 @@ class Segmentation:
 
     @cached_property
     def points(self) -> DataFrame:
-        if self.variant == "raw":
-            return self.features.select("store_id", "dbkey", F.col("features").alias("x"))
+        if not self.projected:
+            return self.input_features.select("store_id", "dbkey", F.col("features").alias("x"))
         n = self.config.n_components
         return self.scores.select("store_id", "dbkey", F.array(*[F.col(f"pc{j + 1}") for j in range(n)]).alias("x"))
 
     @cached_property
     def point_dims(self) -> int:
-        return self.dims if self.variant == "raw" else self.config.n_components
+        return self.config.n_components if self.projected else self.dims
 
     @cached_property
     def sweep(self):
-        return segment.kmeans_sweep(self.points, self.point_dims, self.config.k_max, self.config.seed)
+        return segment.kmeans_sweep(self.points, self.point_dims, self.config.k_max, self.config.seed, k=self.requested_k)
 
     @property
     def curve(self) -> list[tuple[int, float]]:
@@ -90,6 +96,8 @@ class Segmentation:
     def sse_curve(self) -> DataFrame:
         """(k, sse, is_knee) for k = 1 .. min(k_max, distinct points)."""
         curve = self.curve
+        if self.requested_k is not None:
+            curve = segment.kmeans_sweep(self.points, self.point_dims, self.config.k_max, self.config.seed)[0]
         idx = segment.knee_index([c[0] for c in curve], [c[1] for c in curve])
         knee = curve[idx][0] if idx is not None else None
         rows = [(k, float(sse), k == knee) for k, sse in curve]
@@ -99,12 +107,12 @@ class Segmentation:
     def labels(self) -> DataFrame:
         """(store_id, dbkey, cluster, centroid)."""
         _, fits, pts = self.sweep
-        return segment.label_points(pts, fits.get(self.k), self.point_dims, ("store_id", "dbkey"))
+        return segment.label_points(pts, fits[self.k] if self.k > 1 else None, self.point_dims, ("store_id", "dbkey"))
 
     @cached_property
     def segments(self) -> DataFrame:
-        """(store_id, dbkey, pc1, pc2, cluster) for the PCA variants, (store_id, dbkey, cluster) for raw."""
-        if self.variant == "raw":
+        """(store_id, dbkey, pc1, pc2, cluster) for the PCA variants, (store_id, dbkey, cluster) for the others."""
+        if not self.projected:
             return self.labels.select("store_id", "dbkey", "cluster")
         # The clustered points are the scores themselves: no join back needed.
         n = self.config.n_components

@@ -45,7 +45,7 @@ class ShelfAnalysis:
 
     @cached_property
     def listing_lines(self) -> DataFrame:
-        return listing_lines(self.inputs.pog_words)
+        return listing_lines(self.inputs.pog_words, self.inputs.layout.planograms)
 
     @cached_property
     def item_master(self) -> DataFrame:
@@ -63,7 +63,7 @@ class ShelfAnalysis:
 
     @cached_property
     def workbooks(self) -> SalesWorkbooks:
-        return SalesWorkbooks(self.inputs.sales_sheets, self.canon)
+        return SalesWorkbooks(self.inputs.sales_sheets, self.canon, self.inputs.layout.workbooks)
 
     @cached_property
     def kept_sales_rows(self) -> DataFrame:

@@ -22,7 +22,7 @@ from shelfspark.plans.shelf import ShelfAnalysis
 from shelfspark.sources import planograms
 from shelfspark.sources.assignments import store_assignments
 from shelfspark.sources.items import legacy_item_widths
-from shelfspark.sources.tables import RawInputs
+from shelfspark.sources.tables import RawInputs, stream_path
 
 # Business rules of the nut-butter category analysis.
 CATEGORY = ShelfConfig(
@@ -519,7 +519,7 @@ def planogram_space_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = RawInputs(spark, folder)
     job = PlanogramSpaceStream(spark, default_output(spark, "space_stream/v1", folder), raw.item_dims, raw.brand_aliases)
-    return job.run(folder, file_glob="pog_words.parquet")
+    return job.run(stream_path(folder, "pog_words"))
 
 
 def brand_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:

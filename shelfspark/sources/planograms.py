@@ -15,43 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import DECIMAL_PATTERN, planogram_key
+from shelfspark.functions.text import decimal_or_null, planogram_key
+from shelfspark.sources.layouts import PlanogramLayout
 
-# Column cuts of the printed planogram table, in points from the page's left
-# edge: 12 separators give 13 columns. A word belongs to the column of its left edge.
-PLANOGRAM_COLUMN_SEPARATORS = (63, 120, 155, 199, 219, 335, 362, 389, 419, 450, 487, 513)
-
-# Words whose y differs from the previous word's by at most this many points share a line.
-ROW_TOLERANCE = 3.0
-
-# Header texts of the listing columns that are kept.
-UPC_HEADER = "UPC#"
-FACINGS_HEADER = "Fac..."
-DESCRIPTION_HEADER = "Long Description"
-
-
-def word_column(x0, separators=PLANOGRAM_COLUMN_SEPARATORS):
-    """1 plus the number of separators at or left of the word's left edge."""
+def word_column(x0, cuts):
+    """1 plus the number of column cuts at or left of the word's left edge."""
     x0 = F.col(x0) if isinstance(x0, str) else x0
-    return sum(((x0 >= F.lit(float(s))).cast("int") for s in separators), F.lit(1))
+    return sum(((x0 >= F.lit(float(s))).cast("int") for s in cuts), F.lit(1))
 
 
-def page_rows(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_tolerance: float = ROW_TOLERANCE) -> DataFrame:
+def page_rows(words: DataFrame, layout: PlanogramLayout = PlanogramLayout()) -> DataFrame:
     """Rebuild the printed rows of every page: (file, page, row_no, cells).
 
     Words are ordered by y, then x0 (then text, so ties repeat); a row starts
-    at a word more than ``row_tolerance`` below the previous one. ``cells``
+    at a word more than the layout's ``row_tolerance`` below the previous one. ``cells``
     always has one entry per column: the row's words in that column joined by
     single spaces in x0 order, or '' when the column is empty. Every row is
     kept, titles, headers, footers and repeated lines included.
     """
-    n_cols = len(separators) + 1
+    n_cols = len(layout.column_cuts) + 1
     order = Window.partitionBy("file", "page").orderBy("y", "x0", "text")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = (
         words.select("file", "page", "x0", "y", "text")
-        .withColumn("col", word_column("x0", separators))
-        .withColumn("starts_row", F.when(F.col("y") - F.lag("y").over(order) > F.lit(row_tolerance), 1).otherwise(0))
+        .withColumn("col", word_column("x0", layout.column_cuts))
+        .withColumn("starts_row", F.when(F.col("y") - F.lag("y").over(order) > F.lit(float(layout.row_tolerance)), 1).otherwise(0))
         .withColumn("row_no", F.sum("starts_row").over(running).cast("int"))
     )
     # One native aggregate per column: the column's words sorted by (x0, text)
@@ -96,14 +84,19 @@ def _header_index(name: str):
     return F.nullif(pos, F.lit(0)).cast("int")
 
 
-def listing_lines(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_tolerance: float = ROW_TOLERANCE) -> DataFrame:
-    """Typed listing lines: (file, page, row_no, dbkey, upc, facings, description).
+def listing_lines(words: DataFrame, layout: PlanogramLayout = PlanogramLayout()) -> DataFrame:
+    """Typed listing lines: (file, page, row_no, dbkey, upc, facings, description)."""
+    return printed_lines(words, layout).drop("printed_width")
+
+
+def printed_lines(words: DataFrame, layout: PlanogramLayout = PlanogramLayout()) -> DataFrame:
+    """Listing lines with the width printed on them: (file, page, row_no, dbkey, upc, facings, description, printed_width).
 
     Per file: rows with any empty cell are dropped; of rows with equal cells
     only the earliest (by page, then row) is kept, which removes the header
     repeated on every page and lines printed twice; the first remaining row
-    is the header. Cells are picked by exact header text ('UPC#', 'Fac...',
-    'Long Description'); a missing header gives NULL. ``facings`` is NULL
+    is the header. Cells are picked by the layout's exact header texts; a
+    missing header gives NULL. ``facings`` and ``printed_width`` are NULL
     unless the cell is a decimal number. Files without a key give no rows.
     Text is kept as printed.
 
@@ -112,7 +105,7 @@ def listing_lines(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_
     de-duplicated rows (partially aggregated), joined back as a table with
     one row per file that adaptive execution broadcasts when it is small.
     """
-    rows = page_rows(words, separators, row_tolerance)
+    rows = page_rows(words, layout)
     # The key test runs on rebuilt rows, not on every word.
     complete = rows.where(planogram_key("file").isNotNull() & F.forall("cells", lambda c: c != F.lit(""))).select(
         "file", "cells", _position("page", "row_no").alias("pos")
@@ -124,11 +117,11 @@ def listing_lines(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_
     headers = firsts.join(header_pos, ["file", "pos"]).select(
         "file",
         F.col("pos").alias("header_pos"),
-        _header_index(UPC_HEADER).alias("upc_at"),
-        _header_index(FACINGS_HEADER).alias("facings_at"),
-        _header_index(DESCRIPTION_HEADER).alias("description_at"),
+        _header_index(layout.upc).alias("upc_at"),
+        _header_index(layout.facings).alias("facings_at"),
+        _header_index(layout.description).alias("description_at"),
+        _header_index(layout.width).alias("width_at"),
     ).dropDuplicates(["file"])
-    facings = _cell_at("facings_at")
     return (
         firsts.join(headers, "file")
         .where(F.col("pos") != F.col("header_pos"))
@@ -138,7 +131,8 @@ def listing_lines(words: DataFrame, separators=PLANOGRAM_COLUMN_SEPARATORS, row_
             (F.col("pos") % F.lit(1 << _ROW_BITS)).cast("int").alias("row_no"),
             planogram_key("file").alias("dbkey"),
             _cell_at("upc_at").alias("upc"),
-            F.when(facings.rlike(DECIMAL_PATTERN), facings.cast("double")).alias("facings"),
+            decimal_or_null(_cell_at("facings_at")).alias("facings"),
             _cell_at("description_at").alias("description"),
+            decimal_or_null(_cell_at("width_at")).alias("printed_width"),
         )
     )

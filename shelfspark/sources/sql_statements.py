@@ -8,10 +8,11 @@ small inputs. Shared steps are written once as CTE fragments.
 
 from __future__ import annotations
 
-from shelfspark.sources.planograms import PLANOGRAM_COLUMN_SEPARATORS, ROW_TOLERANCE
+from shelfspark.sources.layouts import PlanogramLayout
 
-_N_COLS = len(PLANOGRAM_COLUMN_SEPARATORS) + 1
-_WORD_COLUMN = "1 + " + " + ".join(f"CAST(x0 >= {s} AS INTEGER)" for s in PLANOGRAM_COLUMN_SEPARATORS)
+_LAYOUT = PlanogramLayout()
+_N_COLS = len(_LAYOUT.column_cuts) + 1
+_WORD_COLUMN = "1 + " + " + ".join(f"CAST(x0 >= {s} AS INTEGER)" for s in _LAYOUT.column_cuts)
 _KEY_TEXT = "string_split(split_part(regexp_extract({f}, '[^/]*$'), '.', 1), '-')[-1]"
 
 
@@ -34,7 +35,7 @@ def _word_rows_cte(where: str = "") -> str:
     return f"""
 _tagged AS (
   SELECT file, page, x0, y, text, {_WORD_COLUMN} AS col,
-         CASE WHEN y - lag(y) OVER (PARTITION BY file, page ORDER BY y, x0, text) > {ROW_TOLERANCE} THEN 1 ELSE 0 END AS starts
+         CASE WHEN y - lag(y) OVER (PARTITION BY file, page ORDER BY y, x0, text) > {_LAYOUT.row_tolerance} THEN 1 ELSE 0 END AS starts
   FROM pog_words {where}),
 _numbered AS (
   SELECT *, CAST(sum(starts) OVER (PARTITION BY file, page ORDER BY y, x0, text

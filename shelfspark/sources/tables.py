@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.sources.layouts import FileLayout
+
 RAW_TABLES = ("pog_words", "item_dims", "sales_sheets", "store_pogs", "brand_aliases")
 
 
@@ -16,6 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The path of ``<folder>/<name>.parquet`` for Spark's file streams.
+
+    They take a folder or a pattern, not a file. Written as a pattern, the path
+    stands for the table whether it is a single file or a folder of part files.
+    """
+    return posixpath.join(folder, f"{name}.parque[t]")
+
+
 @dataclass
 class RawInputs:
     """The five raw inputs of a shelf-space analysis, read lazily from one folder.
@@ -25,11 +36,14 @@ class RawInputs:
     sales_sheets   every row of every sheet of the sales workbooks
     store_pogs     the store-to-planogram list
     brand_aliases  short or plural brand spellings and their canonical brand
+
+    ``layout`` says where planograms and workbooks hold what.
     """
 
     spark: SparkSession
     folder: str | None
     frames: dict[str, DataFrame] | None = None
+    layout: FileLayout = field(default_factory=FileLayout)
 
     def table(self, name: str) -> DataFrame:
         if self.frames is not None:

@@ -2,9 +2,9 @@
 
 Two layouts exist. A workbook with several sheets has a total sheet (store
 attributes), brand index sheets (skipped) and one sheet per brand named by
-the brand, each with its header on row 8. A workbook with one sheet is long:
-header on row 0, one line per store and product, the product reading
-'<text> - <brand>'.
+the brand. A workbook with one sheet is long: one line per store and product,
+the product's label ending in its brand. A ``WorkbookLayout`` says where
+headers stand and what they read.
 
 Partitioning: sheets are routed on a small per-sheet table that adaptive
 execution broadcasts; body rows are then de-duplicated on (file, sheet,
@@ -19,25 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.brands import BrandCanon
 from shelfspark.functions.text import DECIMAL_PATTERN, blank_to_null, product_brand_text
+from shelfspark.sources.layouts import WorkbookLayout
 
-# Header texts of the sales workbooks.
-GEOGRAPHY = "Geography"
-STORE_NUMBER = "Store Number"
-PRICE_ZONE = "Price Zone"
-DOLLAR_SALES = "Dollar Sales"
-PRODUCT = "Product"
-
-# Header row of sheets in multi-sheet workbooks, and of the single sheet of long workbooks.
-MULTI_SHEET_HEADER_ROW = 8
-LONG_SHEET_HEADER_ROW = 0
-
-
-def sheet_routing(sales_sheets: DataFrame, canon: BrandCanon) -> DataFrame:
+def sheet_routing(sales_sheets: DataFrame, canon: BrandCanon, layout: WorkbookLayout = WorkbookLayout()) -> DataFrame:
     """(file, sheet, sheet_no, role, brand, header_row), one row per sheet.
 
-    One sheet in the workbook: role 'long', header on row 0. Several: 'index'
-    if the upper-cased name contains INDEX, else 'total' if it contains TOTAL,
-    else 'brand' (tested in that order), header on row 8. Sheet order never
+    One sheet in the workbook: role 'long'. Several: 'index' if the upper-cased
+    name contains the layout's index mark, else 'total' if it contains the
+    total mark, else 'brand' (tested in that order). Sheet order never
     matters. ``brand`` is the canonical sheet name of brand sheets.
     """
     sheets = sales_sheets.groupBy("file", "sheet").agg(F.min("sheet_no").alias("sheet_no"))
@@ -46,8 +35,8 @@ def sheet_routing(sales_sheets: DataFrame, canon: BrandCanon) -> DataFrame:
     routed = sheets.withColumn("n_sheets", n_sheets).withColumn(
         "role",
         F.when(F.col("n_sheets") == 1, F.lit("long"))
-        .when(upper.contains("INDEX"), F.lit("index"))
-        .when(upper.contains("TOTAL"), F.lit("total"))
+        .when(upper.contains(layout.index_mark), F.lit("index"))
+        .when(upper.contains(layout.total_mark), F.lit("total"))
         .otherwise(F.lit("brand")),
     )
     routed = canon.apply(routed, "sheet", "sheet_brand")
@@ -57,8 +46,8 @@ def sheet_routing(sales_sheets: DataFrame, canon: BrandCanon) -> DataFrame:
         F.col("sheet_no").cast("int").alias("sheet_no"),
         "role",
         F.when(F.col("role") == "brand", F.col("sheet_brand")).alias("brand"),
-        F.when(F.col("role") == "long", F.lit(LONG_SHEET_HEADER_ROW))
-        .otherwise(F.lit(MULTI_SHEET_HEADER_ROW))
+        F.when(F.col("role") == "long", F.lit(layout.long_header_row))
+        .otherwise(F.lit(layout.header_row))
         .cast("int")
         .alias("header_row"),
     )
@@ -81,12 +70,13 @@ def _all_headed_cells_filled():
 class SalesWorkbooks:
     """Readers over the sheet rows of all sales workbooks."""
 
-    def __init__(self, sales_sheets: DataFrame, canon: BrandCanon):
+    def __init__(self, sales_sheets: DataFrame, canon: BrandCanon, layout: WorkbookLayout = WorkbookLayout()):
         self.sales_sheets = sales_sheets
         self.canon = canon
+        self.layout = layout
 
     def routing(self) -> DataFrame:
-        return sheet_routing(self.sales_sheets, self.canon)
+        return sheet_routing(self.sales_sheets, self.canon, self.layout)
 
     def _layout(self) -> DataFrame:
         """Routing plus each sheet's header cells and the number of brand sheets of its workbook."""
@@ -105,17 +95,17 @@ class SalesWorkbooks:
         # Repeats go before the join, by a shuffle on the cells too, so that a large sheet is spread over tasks.
         rows = self.sales_sheets.groupBy("file", "sheet", "cells").agg(F.max("row_no").alias("row_no"))
         body = rows.join(self._layout(), ["file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
-        store_txt = blank_to_null(_cell(STORE_NUMBER))
-        sales_txt = blank_to_null(_cell(DOLLAR_SALES))
-        product = _cell(PRODUCT)
+        store_txt = blank_to_null(_cell(self.layout.store))
+        sales_txt = blank_to_null(_cell(self.layout.sales))
+        product = _cell(self.layout.product)
         return body.select(
             "file",
             "sheet",
             "role",
             "brand_sheets",
             F.when(F.col("role") == "brand", F.col("brand")).alias("sheet_brand"),
-            blank_to_null(_cell(GEOGRAPHY)).alias("geography"),
-            blank_to_null(_cell(PRICE_ZONE)).alias("price_zone"),
+            blank_to_null(_cell(self.layout.geography)).alias("geography"),
+            blank_to_null(_cell(self.layout.price_zone)).alias("price_zone"),
             F.when(store_txt.rlike(DECIMAL_PATTERN), store_txt.try_cast("decimal(38,6)").try_cast("bigint")).alias(
                 "store_id"
             ),
@@ -127,7 +117,7 @@ class SalesWorkbooks:
     def product_brands(self) -> DataFrame:
         """(product, brand): brand of every distinct non-blank product label of long workbooks."""
         labels = self.body_rows().where((F.col("role") == "long") & F.col("product").isNotNull()).select("product").distinct()
-        return self.canon.apply(labels.withColumn("raw", product_brand_text("product")), "raw", "brand").select(
+        return self.canon.apply(labels.withColumn("raw", product_brand_text("product", self.layout.brand_separator)), "raw", "brand").select(
             "product", "brand"
         )
 
@@ -188,7 +178,7 @@ class SalesWorkbooks:
             & F.col("sales").isNotNull()
             & F.col("product").isNotNull()
         )
-        long_rows = self.canon.apply(long_rows.withColumn("raw", product_brand_text("product")), "raw", "brand").where(
+        long_rows = self.canon.apply(long_rows.withColumn("raw", product_brand_text("product", self.layout.brand_separator)), "raw", "brand").where(
             F.col("brand").isNotNull()
         )
         long_sales = long_rows.select(

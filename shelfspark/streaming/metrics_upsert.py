@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from shelfspark.config import ShelfConfig
 from shelfspark.operators.metrics import METRIC_COLUMNS
 from shelfspark.plans.shelf import ShelfAnalysis
-from shelfspark.sources.tables import RAW_TABLES, RawInputs
+from shelfspark.sources.tables import RAW_TABLES, RawInputs, stream_path
 from shelfspark.streaming.space_stream import latest_version, stored_or_none
 
 log = logging.getLogger(__name__)
@@ -81,17 +81,13 @@ class BrandMetricsUpsert:
     def run(self, folder: str, files_per_batch: int | None = None, sources: dict[str, str] | None = None) -> DataFrame:
         """Stream every input table to the end of what is available, then
         return the kept table. Each table is read from ``sources[table]`` (a
-        folder of its files) or else from the files named '<table>.parquet'
-        in ``folder``."""
+        folder of its files) or else from '<table>.parquet' in ``folder``."""
         streams = []
         for table in RAW_TABLES:
             reader = self.spark.readStream.schema(self.schemas[table])
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
-            if sources and table in sources:
-                src = reader.parquet(sources[table])
-            else:
-                src = reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+            src = reader.parquet((sources or {}).get(table) or stream_path(folder, table))
             streams.append(src.select(F.lit(table).alias("table"), F.to_json(F.struct("*")).alias("row")))
         merged = streams[0]
         for s in streams[1:]:

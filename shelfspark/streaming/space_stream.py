@@ -20,6 +20,7 @@ from shelfspark.functions.brands import BrandCanon
 from shelfspark.functions.text import planogram_key
 from shelfspark.operators.space import brand_space, listing_linear_space
 from shelfspark.sources.items import item_master
+from shelfspark.sources.layouts import PlanogramLayout
 from shelfspark.sources.planograms import listing_lines
 
 WORD_SCHEMA = "file string, page int, x0 double, x1 double, y double, text string"
@@ -55,9 +56,10 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
 class PlanogramSpaceStream:
     """State layout under ``state_dir``: checkpoint/, words/, space/."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, item_dims: DataFrame, aliases: DataFrame):
+    def __init__(self, spark: SparkSession, state_dir: str, item_dims: DataFrame, aliases: DataFrame, layout: PlanogramLayout = PlanogramLayout()):
         self.spark = spark
         self.state_dir = state_dir
+        self.layout = layout
         canon = BrandCanon(aliases)
         self.master = item_master(item_dims, canon)
 
@@ -91,18 +93,16 @@ class PlanogramSpaceStream:
         # Joining on the touched keys lets dynamic partition pruning read only their folders.
         words = self.spark.read.parquet(self.words_path).join(touched, "dbkey", "left_semi")
         words = words.select("file", "page", "x0", "x1", "y", "text")
-        fresh = brand_space(listing_linear_space(listing_lines(words), self.master))
+        fresh = brand_space(listing_linear_space(listing_lines(words, self.layout), self.master))
         kept = self.current(before=batch_id).join(touched, "dbkey", "left_anti")
         kept.unionByName(fresh).write.mode("overwrite").parquet(posixpath.join(self.space_path, f"version={batch_id}"))
         touched.unpersist()
 
-    def run(self, source_dir: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-        """Process every word-box file available in ``source_dir`` (optionally
-        only names matching ``file_glob``) and stop; returns the current table.
+    def run(self, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process every word-box file available in ``source_dir`` (a folder or
+        a path pattern) and stop; returns the current table.
         Files added later are picked up by the next run from the checkpoint."""
         reader = self.spark.readStream.schema(WORD_SCHEMA)
-        if file_glob:
-            reader = reader.option("pathGlobFilter", file_glob)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.parquet(source_dir)

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from shelfspark import queries as q
-from shelfspark.functions.text import capitalised_brand_label
 from shelfspark.operators.reshape import WIDE_MEASURES, pivot_brands, select_matching, unpivot_brands
 from shelfspark.sources.files import scan_files
 from shelfspark.sources.planograms import page_rows
@@ -56,11 +55,3 @@ def test_pivot_and_unpivot_round_trip(spark, small):
     picked = select_matching(wide, include="Index", exclude="TOTAL", keep=keys)
     assert all(c in keys or c.endswith(" Index") for c in picked.columns)
     assert len(picked.columns) == len(keys) + len(a.brands)
-
-
-def test_capitalised_brand_label(spark):
-    df = spark.createDataFrame(
-        [(1, "PEAK FIELD Index"), (2, "SUNNY Dollar Sales Share"), (3, "lower only"), (4, "A B")], "i int, v string"
-    )
-    got = [r[0] for r in df.orderBy("i").select(capitalised_brand_label("v")).collect()]
-    assert got == ["PEAK FIELD", "SUNNY", None, None]

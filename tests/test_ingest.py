@@ -3,11 +3,12 @@
 from decimal import Decimal
 
 from shelfspark.functions.brands import BrandCanon
-from shelfspark.sources.planograms import PLANOGRAM_COLUMN_SEPARATORS, listing_lines, page_rows
+from shelfspark.sources.layouts import PlanogramLayout
+from shelfspark.sources.planograms import listing_lines, page_rows
 from shelfspark.sources.workbooks import SalesWorkbooks, store_attributes_from, store_sales_from
 
 HEADER = ["Pos", "UPC#", "Item", "Size", "Fac...", "Long Description", "Shelf", "Notch", "Width", "Height", "Depth", "Cap", "Merch"]
-LEFT_EDGES = [10.0] + [s + 2.0 for s in PLANOGRAM_COLUMN_SEPARATORS]
+LEFT_EDGES = [10.0] + [s + 2.0 for s in PlanogramLayout().column_cuts]
 
 
 def _line(file, page, y, cells):

@@ -97,3 +97,13 @@ def test_metrics_upsert_ends_equal_to_the_batch_table(spark, small, scratch):
     final = job.run(small, files_per_batch=1, sources={"pog_words": staged})
     want = q.brand_metrics(spark, small)
     assert normalised(final.collect()) == normalised(want.collect())
+
+
+def test_streams_read_tables_that_are_folders_of_part_files(spark, small, scratch):
+    raw = RawInputs(spark, small)
+    for table in RAW_TABLES:
+        raw.table(table).repartition(2).write.parquet(f"{scratch}/{table}.parquet")
+    for name in ("planogram_space_stream", "brand_metrics_upsert"):
+        want = getattr(q, name)(spark, small)
+        assert want.count() > 0
+        assert normalised(getattr(q, name)(spark, scratch).collect()) == normalised(want.collect())

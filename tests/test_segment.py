@@ -193,3 +193,21 @@ def test_kmeans_starts_in_a_small_far_group(spark):
     _, fits, points = segment.kmeans_sweep(near.union(far), 2, 2, seed=3)
     assert sorted(fits[2].sizes) == [5, 60_000]
     assert points.rdd.getNumPartitions() == near.union(far).rdd.getNumPartitions() > 1
+
+
+def test_a_given_k_above_the_sweep_is_fitted(spark):
+    points = spark.range(96).selectExpr("id as store_id", "1L as dbkey", "array(double(id % 32), double((id % 32) * (id % 32))) as x")
+    _, fits, kept = segment.kmeans_sweep(points, 2, 25, seed=3, k=30)
+    labels = segment.label_points(kept, fits[30], 2).select("cluster").distinct().collect()
+    assert sorted(r.cluster for r in labels) == list(range(30))
+    for k in (0, 33):
+        with pytest.raises(ValueError):
+            segment.kmeans_sweep(points, 2, 25, seed=3, k=k)
+
+
+def test_first_of_tied_loadings_is_positive(spark):
+    # With two shares that sum to 1, both loadings have the same size but for rounding.
+    for seed in range(6):
+        shares = np.random.default_rng(seed).random(9).tolist()
+        fit = segment.fit_pca(_features(spark, [(x, 1 - x) for x in shares]), 2)
+        assert fit.axes[0, 0] > 0
