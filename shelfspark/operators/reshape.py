@@ -42,13 +42,27 @@ def pivot_brands(long_df: DataFrame, keys: list[str], brands: list[str], measure
     return wide.withColumnsRenamed(renames)
 
 
-def unpivot_brands(wide: DataFrame, ids: list[str], suffix: str, value_name: str) -> DataFrame:
-    """Wide -> long for the columns ending in ' <suffix>': (ids..., brand, value), NULLs kept."""
-    cols = [c for c in wide.columns if c.endswith(" " + suffix)]
-    stacked = wide.unpivot(ids, cols, "column", value_name)
-    return stacked.withColumn("brand", F.expr(f"substring(`column`, 1, length(`column`) - {len(suffix) + 1})")).select(
-        *ids, "brand", value_name
-    )
+def widen_brands(frame: DataFrame, keys: list[str], brands: list[str], measures: dict[str, str] = WIDE_MEASURES) -> DataFrame:
+    """Store-row frame -> wide: the same columns as ``pivot_brands``, read from each row's brand array.
+
+    The array holds all ``brands`` in order, so this is a projection: nothing is grouped or shuffled.
+    """
+    cells = [F.col("items")[i][m].alias(f"{b} {suffix}") for i, b in enumerate(brands) for m, suffix in measures.items()]
+    return frame.select(*keys, *cells)
+
+
+def wide_to_long(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """Wide -> long: (keys..., brand, measure, value) for each row and each column that is no key.
+
+    Brands and measures come from the column names alone: the brand is the
+    name before its first space, the measure the rest. Values are doubles;
+    NULL cells keep their row.
+    """
+    names = [c for c in wide.columns if c not in keys]
+    cell = lambda c: F.struct(F.lit(c.partition(" ")[0]).alias("brand"), F.lit(c.partition(" ")[2]).alias("measure"), F.col(f"`{c}`").cast("double").alias("value"))
+    if not names:
+        return wide.select(*keys, F.lit("").alias("brand"), F.lit("").alias("measure"), F.lit(0.0).alias("value")).limit(0)
+    return wide.select(*keys, F.inline(F.array(*map(cell, names))))
 
 
 def select_matching(df: DataFrame, include: str | None = None, exclude: str | None = None, keep: list[str] = ()) -> DataFrame:

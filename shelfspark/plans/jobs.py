@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.config import ShelfConfig
-from shelfspark.operators import recommend, reports, space
-from shelfspark.operators.reshape import pivot_brands
+from shelfspark.operators import recommend, reports, resets, space
+from shelfspark.operators.reshape import widen_brands
 from shelfspark.plans.segmentation import Segmentation
 from shelfspark.plans.shelf import ShelfAnalysis
 from shelfspark.session import fresh_work_path, work_path
@@ -125,7 +125,16 @@ def run_shelf_analysis(analysis: ShelfAnalysis, out: str, k: int | None = None)
     return recs
 
 
+def run_shelf_reset(analysis: ShelfAnalysis, out: str) -> dict[str, DataFrame]:
+    """Reset job: the space moves of every recommended store row and its shelves before and after, each written as a dataset."""
+    recs = analysis.recommendations("cohort")
+    return {
+        "moves": write_table(resets.space_moves(recs), posixpath.join(out, "moves")),
+        "shelves": write_table(resets.reset_shelves(recs), posixpath.join(out, "shelves")),
+    }
+
+
 def brand_measures_wide(analysis: ShelfAnalysis) -> DataFrame:
     """Wide store table: store attributes plus '<BRAND> <measure>' columns."""
     keys = ["store_id", "dbkey", "geography", "price_zone", "state", "pog"]
-    return pivot_brands(analysis.brand_metrics, keys, analysis.brands)
+    return widen_brands(analysis.frame, keys, analysis.brands)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.config import ShelfConfig
-from shelfspark.operators import lookups, metrics, recommend, reports, space
+from shelfspark.operators import audits, lookups, metrics, recommend, reports, resets, space, versions
 from shelfspark.operators.sales import store_planogram_sales as _store_planogram_sales
 from shelfspark.plans.shelf import ShelfAnalysis
 from shelfspark.sources import planograms
@@ -263,6 +263,53 @@ def donor_counts_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.donor_counts_by_cohort(donor_reallocation(spark, folder))
 
 
+# shelf resets -----------------------------------------------------------------
+def store_space_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """The inches that each brand gives up in a store row, and the brand that receives them."""
+    return resets.space_moves(analysis(spark, folder).recommendations("cohort"))
+
+
+def shelf_reset_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset job: writes the space moves and each brand's shelf before and after them; returns the shelves."""
+    from shelfspark.plans.jobs import new_output, run_shelf_reset
+
+    return run_shelf_reset(analysis(spark, folder), new_output(spark, "shelf_reset", folder))["shelves"]
+
+
+def best_planogram_version(spark: SparkSession, folder: str) -> DataFrame:
+    """For each store row, the planogram of the same name whose brand space fits the store's sales best."""
+    a = analysis(spark, folder)
+    return versions.best_versions(a.frame, a.assignments, a.brand_space, a.brand_table.scalar())
+
+
+def reset_priority_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Store rows of each geography by dollar opportunity, with running totals."""
+    return resets.reset_priorities(analysis(spark, folder).recommendations("cohort"))
+
+
+# audits -----------------------------------------------------------------------
+def space_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand, how strongly sales rise with shelf space across stores."""
+    return audits.space_elasticity(analysis(spark, folder).brand_metrics)
+
+
+def item_store_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many planograms and stores shelve each listed item, and with how many facings."""
+    a = analysis(spark, folder)
+    return audits.item_store_coverage(a.listing_lines, a.assignments)
+
+
+def printed_width_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Item master widths that are missing or contradict printed ones, and the shelf inches this hides."""
+    a = analysis(spark, folder)
+    return audits.printed_width_audit(planograms.printed_lines(a.inputs.pog_words, a.inputs.layout.planograms), a.item_master)
+
+
+def workbook_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's stated category total against the sum of its brand sheets."""
+    return audits.workbook_total_check(analysis(spark, folder).workbooks.body_rows())
+
+
 # reports ----------------------------------------------------------------------
 def store_report(spark: SparkSession, folder: str) -> DataFrame:
     """Long store-level recommendation report."""

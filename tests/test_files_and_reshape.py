@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from shelfspark import queries as q
-from shelfspark.operators.reshape import WIDE_MEASURES, pivot_brands, select_matching, unpivot_brands
+from shelfspark.operators.reshape import pivot_brands, select_matching
 from shelfspark.sources.files import scan_files
 from shelfspark.sources.planograms import page_rows
 
@@ -42,16 +42,12 @@ def test_scan_files_decodes_every_matching_file(spark, scratch):
     assert rows[1]["row_no"] == 1
 
 
-def test_pivot_and_unpivot_round_trip(spark, small):
+def test_columns_of_the_wide_table_are_picked_by_pattern(spark, small):
     a = q.analysis(spark, small)
     long = a.brand_metrics
     keys = ["store_id", "dbkey", "geography", "price_zone", "state", "pog"]
     wide = pivot_brands(long, keys, a.brands)
     assert wide.count() == long.select("store_id", "dbkey").distinct().count()
-    back = unpivot_brands(wide, ["store_id", "dbkey"], WIDE_MEASURES["brand_index"], "brand_index")
-    got = sorted((r["store_id"], r["dbkey"], r["brand"], r["brand_index"]) for r in back.collect())
-    want = sorted((r["store_id"], r["dbkey"], r["brand"], r["brand_index"]) for r in long.collect())
-    assert got == want
     picked = select_matching(wide, include="Index", exclude="TOTAL", keep=keys)
     assert all(c in keys or c.endswith(" Index") for c in picked.columns)
     assert len(picked.columns) == len(keys) + len(a.brands)
