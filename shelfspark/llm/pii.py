@@ -1,4 +1,4 @@
-"""Personal data: anchors found by one automaton, expanded by small parsers."""
+"""Identifying data (PII): anchors found by one automaton, expanded by small parsers."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def find_spans(text: str) -> Iterator[tuple[int, int, str]]:
-    """The spans (start, end, kind) of personal data in a text, in code points.
+    """The spans (start, end, kind) of identifying data in a text, in code points.
 
     Spans of one kind don't overlap; spans of different kinds may. Each parser
     starts at an anchor that lies behind the last text it has used up, takes
@@ -59,7 +59,7 @@ def find_spans(text: str) -> Iterator[tuple[int, int, str]]:
                 run_end = _RUN.match(text, at).end()
                 if at >= used["ip"] and (m := _IP.match(text, at)):
                     used["ip"] = m.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+                    if all(len(part) <= 3 and int(part or "0") <= 255 for part in (g.lstrip("0") for g in m.groups())):
                         yield at, m.end(), "ip"
             if at >= used["card"] and (m := _CARD.match(text, at)):
                 used["card"] = m.end()
@@ -90,8 +90,8 @@ def find_spans(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(1), m.end(1), "account"
 
 
-def personal_data(documents: DataFrame) -> DataFrame:
-    """Find personal data in every whole text: (doc_id, spans), one row for each input row.
+def find_pii(documents: DataFrame) -> DataFrame:
+    """Find identifying data in every whole text: (doc_id, spans), one row for each input row.
 
     ``spans`` is an array of (start, rank, end, kind) in order of start, then
     of kind (``rank`` is its place in ``KINDS``); start and end count code

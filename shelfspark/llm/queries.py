@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, lexical_search, near_duplicates, passages, personal_data, quality_classifier, quality_rules, sharding, source_mix, token_alignment, token_files, toxicity
+from shelfspark.llm import decontamination, language, lexical_search, near_duplicates, passages, pii, quality_classifier, quality_rules, sharding, source_mix, token_alignment, token_files, toxicity
 from shelfspark.llm.labelled import in_fold, labelled_sample, outside_fold
 from shelfspark.session import fresh_work_path
 
@@ -42,13 +42,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.quality_verdicts(documents, trees)
 
 
-def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in each document: counts by kind, all spans, and a digest of the spans of the numbered kinds."""
-    found = personal_data.personal_data(_table(spark, folder, "documents"))
+def document_pii(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifying data in each document: counts by kind, all spans, and a digest of the spans of the numbered kinds."""
+    found = pii.find_pii(_table(spark, folder, "documents"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     numbered = F.filter("spans", lambda s: s["kind"].isin(*NUMBERED_KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, NUMBERED_KINDS), F.sha2(joined(numbered), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, NUMBERED_KINDS), F.sha2(joined(numbered), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

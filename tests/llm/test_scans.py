@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, personal_data, queries, quality_classifier, quality_rules
+from shelfspark.llm import decontamination, language, pii, queries, quality_classifier, quality_rules
 from shelfspark.llm.labelled import labelled_sample
 from shelfspark.llm.words import PLAIN_WORDS, Words
 from tests.llm.frames import ODD_TEXTS, SCHEMA, documents, real_texts
@@ -69,7 +69,7 @@ def _base_spans(text):
 
 
 # Made up for this test; none of these belongs to anybody.
-PERSONAL = [
+IDENTIFYING = [
     "mail a.b+c@ex-ample.co.uk, a@b, @x.y, a@@b.c d@e.f@g.h x@y..z",
     "1.2.3.4.5.6.7.8 999.1.1.1 1.2.3 0001.2.3.255 12.13.14.15.16",
     "4111 1111 1111 1111 and 4111-1111-1111-1112, 4111  1111 1111 1111 5500005555555559000",
@@ -78,14 +78,14 @@ PERSONAL = [
 ]
 
 
-def test_personal_data_keeps_the_base_spans(spark, small):
+def test_pii_keeps_the_base_spans(spark, small):
     random = np.random.default_rng(5)
     noise = ["".join(random.choice(list("0123456789.+-@ a()"), 60)) for _ in range(400)]
-    texts = [*ODD_TEXTS, *PERSONAL, *noise, *real_texts(spark, small).values()]
-    rows = personal_data.personal_data(documents(spark, texts, spans=F.lit(1))).orderBy("doc_id").collect()
+    texts = [*ODD_TEXTS, *IDENTIFYING, *noise, *real_texts(spark, small).values()]
+    rows = pii.find_pii(documents(spark, texts, spans=F.lit(1))).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
         assert [(s.start, s.rank, s.end) for s in row.spans if s.rank < 4] == _base_spans(text or "")
-    added = {(s.kind, PERSONAL[4][s.start : s.end]) for s in rows[len(ODD_TEXTS) + 4].spans}
+    added = {(s.kind, IDENTIFYING[4][s.start : s.end]) for s in rows[len(ODD_TEXTS) + 4].spans}
     assert added >= {("url", "https://example.com/a?b=c"), ("account", "DE89 3704 0044 0532 0130 00"), ("account", "12345678")}
 
 
@@ -151,17 +151,22 @@ def test_empty_tables_and_single_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     sample = labelled_sample(empty, labels, "quality", 10)
     weights, trees, profiles = quality_classifier.fit(sample), quality_rules.fit(sample), language.fit(sample.withColumn("label", F.col("label").cast("string")))
-    for result in (quality_classifier.quality_scores(empty, weights), quality_rules.quality_verdicts(empty, trees), language.languages(empty, profiles), personal_data.personal_data(empty), decontamination.benchmark_hits(empty, empty.withColumn("item_id", F.lit("1")))):
+    for result in (quality_classifier.quality_scores(empty, weights), quality_rules.quality_verdicts(empty, trees), language.languages(empty, profiles), pii.find_pii(empty), decontamination.benchmark_hits(empty, empty.withColumn("item_id", F.lit("1")))):
         assert result.count() == 0
     rows = quality_classifier.quality_scores(documents(spark, ODD_TEXTS), weights).collect()
     assert len(rows) == len(ODD_TEXTS) and all(r.score == 0.5 for r in rows)
 
 
 def test_digest_of_spans(spark, small):
-    rows = queries.document_personal_data(spark, small).collect()
+    rows = queries.document_pii(spark, small).collect()
     texts = real_texts(spark, small)
     names = ["email", "ip", "card", "phone"]
     for row in rows:
         spans = _base_spans(texts[row.doc_id] or "")
         assert row.base_sha256 == hashlib.sha256(",".join(f"{names[k]}:{a}:{b}" for a, k, b in spans).encode()).hexdigest()
         assert [row[f"n_{k}"] for k in names] == [sum(s[1] == i for s in spans) for i in range(4)]
+
+
+def test_address_parts_may_have_any_number_of_zeros():
+    text = f"at 1.2.3.{'0' * 5000} and 1.2.3.{'0' * 5000}256"
+    assert [s for s in pii.find_spans(text) if s[2] == "ip"] == [(3, 5009, "ip")]
