@@ -156,7 +156,7 @@ def knee_index(ks: list[float], costs: list[float]) -> int | None:
         return None
     height = 1 - (cost - cost.min()) / np.ptp(cost) - (k - k.min()) / np.ptp(k)
     peaks = np.flatnonzero((height[1:-1] > height[:-2]) & (height[1:-1] >= height[2:])) + 1
-    for peak, following in zip(peaks, [*peaks[1:], len(height)], strict=True):
+    for peak, following in zip(peaks, [*peaks[1:], len(height)]):  # nothing to do without a peak
         if height[peak] - height[peak:following].min() > 1 / (len(k) - 1):
             return int(peak)
     return None

@@ -469,6 +469,18 @@ def segment_scaled_pca(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation(spark, folder, "scaled_pca").segments
 
 
+def geography_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of each geography's stores by themselves, with a number of segments of its own.
+    Also writes every geography's cost curve with its knee marked."""
+    from shelfspark.operators.group_segments import segment_groups
+
+    a = analysis(spark, folder)
+    shares = F.transform("items", lambda x: F.coalesce(x["sales_share"], F.lit(0.0)))
+    c = a.config
+    vectors = a.frame.select("store_id", "dbkey", "geography", shares.alias("x"))
+    return segment_groups(vectors, "geography", len(a.brands), c.n_components, c.k_max, c.seed)[0]
+
+
 def _clustered_metrics(spark: SparkSession, folder: str) -> DataFrame:
     seg = segmentation(spark, folder)
     return reports.master_report(seg.analysis.frame, seg.segments)
