@@ -42,11 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
     Lineage cuts, written intermediate tables and stream state live here so
     that they survive the loss of any executor, and a restarted job finds its
     stream checkpoints again. Where the setting is missing, the folder given
-    to ``SparkContext.setCheckpointDir`` serves, and else the session's
-    warehouse folder, which executors share as well.
+    to ``SparkContext.setCheckpointDir`` serves. A local session can do without
+    either and uses its warehouse folder; on a cluster that is an error.
     """
     context = spark.sparkContext
     path = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not path:
         path = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
     if not context.getCheckpointDir():
