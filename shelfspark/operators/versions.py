@@ -7,10 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.session import fresh_work_path
+
 #: Store rows, and versions, that are compared at a time.
 PACK = 1024
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _packed(rows: DataFrame, name: str) -> DataFrame:
     """Rows of equal ``pog`` in packs of about ``PACK``: (pog, pack, one array for each other column)."""
     packs = rows.groupBy(F.col("pog").alias("__pog")).agg(F.ceil(F.count("*") / PACK).alias("__packs"))
@@ -54,15 +62,18 @@ def best_versions(frame: DataFrame, assignments: DataFrame, space: DataFrame, br
 
     Store rows and versions meet in packs, so a name with most of all stores
     is spread over many tasks, and no row exists for each store and version.
-    ``brands`` is the array of all brands in order.
+    ``brands`` is the array of all brands in order. Both sides are written to
+    the shared folder first: each is read more than once, and the plan behind
+    them is long.
     """
     shares = F.transform("items", lambda x: F.coalesce(x["sales_share"], F.lit(0.0)))
-    stores = frame.select("pog", "store_id", "dbkey", shares.alias("shares"))
+    stores = _written(frame.select("pog", "store_id", "dbkey", shares.alias("shares")), "version-stores")
     by_brand = space.where(F.col("brand").isNotNull()).groupBy(F.col("dbkey").alias("version")).agg(F.map_from_entries(F.collect_list(F.struct("brand", F.coalesce("space_share", F.lit(0.0))))).alias("held"))
     vectors = by_brand.withColumn("every_brand", brands).select("version", F.transform("every_brand", lambda b: F.coalesce(F.try_element_at("held", b), F.lit(0.0))).alias("shares"))
-    versions = assignments.select("pog", F.col("dbkey").alias("version")).distinct().join(vectors, "version").select("pog", "version", "shares")
+    listed = assignments.select("pog", F.col("dbkey").alias("version")).distinct()
+    versions = _written(listed.join(vectors, "version").select("pog", "version", "shares"), "versions")
     met = _packed(stores, "stores").join(_packed(versions, "versions"), F.col("stores_pog") == F.col("versions_pog"))
     spread = met.repartition("stores_pog", "stores_pack", "versions_pack").select("stores", "versions")
     found = spread.mapInArrow(_compare, "store_id long, dbkey long, current_misfit double, rounded double, changes boolean, best_dbkey long, best_misfit double")
     best = found.groupBy("store_id", "dbkey").agg(F.max("current_misfit").alias("current_misfit"), F.min(F.struct("rounded", "changes", "best_dbkey", "best_misfit")).alias("best"))
-    return best.join(frame.select("store_id", "dbkey", "pog"), ["store_id", "dbkey"]).select("store_id", "dbkey", "pog", "current_misfit", "best.best_dbkey", "best.best_misfit")
+    return best.join(stores.select("store_id", "dbkey", "pog"), ["store_id", "dbkey"]).select("store_id", "dbkey", "pog", "current_misfit", "best.best_dbkey", "best.best_misfit")
