@@ -8,75 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.near_duplicates import texts_of
-from shelfspark.llm.shared_seeds import MATCHES, left_matches, part_count, seed_size, shared_seeds, sorted_matches
-from shelfspark.llm.words import PLAIN_WORDS, U64, Words, byte_slices, shingles, text_blocks
+from shelfspark.llm.shared_seeds import MATCHES, SPAN, part_count, seed_matches, sorted_matches
+from shelfspark.llm.words import PLAIN_WORDS, Words, byte_slices, text_blocks
 from shelfspark.session import fresh_work_path
 
-#: Words in a seed.
-SEED_WORDS = 8
-#: Of so many seeds in a row, the one with the smallest hash is used. Equal runs of 23 words always share one.
-CHOICE = 16
-#: Seeds with more than one in so many of all occurrences are spread over ``SPREAD`` groups.
-FREQUENT, SPREAD = 1000, 64
 #: A gap of so many words in both texts costs a chain as much as a seed brings.
 GAP = 32
 #: Score of a differing word when a passage's ends are first extended; an equal one scores 1.
 MISMATCH = -3
 #: So many words may differ in a row there.
 RESUME = 8
-#: Short seeds are first matched with so many documents, and with so many times more in each further round.
-FIRST_PARTNERS = 16
+#: The same words as ``PLAIN_WORDS``.
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CHAINS = "doc_id long, other_id long, stretches array<long>"
 
 
-def _chosen_seeds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and first word of the seeds with the smallest hash in any window of ``CHOICE``."""
-    words = Words(data, bounds, PLAIN_WORDS, lower=True)
-    seeds, first = shingles(words.hashes(), words.first, SEED_WORDS)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-    padded = np.full(len(seeds) + (CHOICE - 1) * len(bounds), np.iinfo(np.uint64).max, U64)
-    at = np.arange(len(seeds)) + (CHOICE - 1) * (text + 1)
-    padded[at] = seeds & ~U64(2**24 - 1) | np.arange(len(seeds), dtype=U64) & U64(2**24 - 1)
-    width = 1
-    while width < CHOICE:
-        padded = np.minimum(padded[:-width], padded[width:])
-        width *= 2
-    new = padded[np.flatnonzero(np.diff(padded, prepend=U64(0)))]
-    chosen = np.unique(new[new != np.iinfo(np.uint64).max] & U64(2**24 - 1)).astype(np.int64)
-    whole = words.counts[text[chosen]] >= SEED_WORDS
-    chosen = chosen[whole]
-    return seeds[chosen], text[chosen], chosen - first[text[chosen]]
-
-
-def _seeds(documents: DataFrame) -> DataFrame:
-    def find(batches):
-        for batch, data, bounds in text_blocks(batches):
-            seeds, text, word = _chosen_seeds(data, bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(word.astype(np.int32))], ["seed", "doc_id", "word"])
-
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(find, "seed long, doc_id long, word int")
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Match every seed with its first occurrence in the document of smallest id: (doc_id, other_id, word, other_word).
-
-    A seed with more than a ``FREQUENT``-th of all shared occurrences is
-    spread over ``SPREAD`` groups. There are fewer than ``FREQUENT`` such
-    seeds in any corpus, so broadcasting them is safe.
-    """
-    spark = seeds.sparkSession
-    path = fresh_work_path(spark, "seeds")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-    first.where("last > first.doc_id").drop("last").write.parquet(path)
-    first = spark.read.parquet(path)
-    total = first.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") > total / FREQUENT
-    groups = first.withColumn("part", F.explode(F.when(frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0))))).drop("n")
-    spread = F.broadcast(first.where(frequent).select("seed", F.lit(SPREAD).alias("parts")))
-    dealt = seeds.join(spread, "seed", "left").withColumn("part", F.pmod(F.hash("doc_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
-    return dealt.join(groups, ["seed", "part"]).where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("other_id"), "word", F.col("first.word").alias("other_word"))
-
-
 class _Fenwick:
     """The best score with a position up to a given one."""
 
@@ -108,7 +54,7 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
     """
     if len(stretches) == 1:
         return [[0]]
-    cost = SEED_WORDS / (2 * GAP)
+    cost = SPAN / (2 * GAP)
     start, end, other_start, other_end = stretches.T.tolist()
     places = sorted(set(other_end))
     rank = {p: i + 1 for i, p in enumerate(places)}
@@ -137,38 +83,25 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
     return chains
 
 
-def _chain_pairs(batches, size: int = SEED_WORDS, least: int = 0):
-    """Chain the matches (doc_id, other_id, word, other_word) of each pair of documents, which come sorted.
+def _chain_pairs(rows: np.ndarray) -> pa.RecordBatch:
+    """Chain the sorted matches (doc_id, other_id, word, other_word) of each pair of documents.
 
-    Seeds have ``size`` words. Chains whose stretches have fewer than ``least`` words are dropped.
+    Chains of stretches that hold fewer than ``MATCHES`` seeds are dropped.
     """
-
-    def chained(rows: np.ndarray):
-        same = (np.diff(rows[:, 0]) == 0) & (np.diff(rows[:, 1]) == 0)
-        step = np.diff(rows[:, 2])
-        on = same & (step == np.diff(rows[:, 3])) & (step <= GAP)
-        begins = np.flatnonzero(np.concatenate([[True], ~on]))
-        ends = np.append(begins[1:], len(rows)) - 1
-        stretches = np.stack([rows[begins, 2], rows[ends, 2] + size, rows[begins, 3], rows[ends, 3] + size], 1)
-        lengths = stretches[:, 1] - stretches[:, 0]
-        pair = np.flatnonzero(np.concatenate([[True], (np.diff(rows[begins, :2], axis=0) != 0).any(1)]))
-        out = []
-        for a, b in zip(pair, np.append(pair[1:], len(begins))):
-            doc_id, other_id = rows[begins[a], :2].tolist()
-            out += [(doc_id, other_id, stretches[a:b][own].ravel().tolist()) for own in chain(stretches[a:b]) if lengths[a:b][own].sum() >= least]
-        columns = list(zip(*out, strict=True)) or [()] * 3
-        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "other_id", "stretches"])
-
-    held = np.zeros((0, 4), np.int64)
-    for batch in batches:
-        rows = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns], 1)])
-        last = np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(1)) if len(rows) else []
-        cut = last[-1] + 1 if len(last) else 0
-        if cut:
-            yield chained(rows[:cut])
-        held = rows[cut:]
-    if len(held):
-        yield chained(held)
+    same = (np.diff(rows[:, 0]) == 0) & (np.diff(rows[:, 1]) == 0)
+    step = np.diff(rows[:, 2])
+    on = same & (step == np.diff(rows[:, 3])) & (step <= GAP)
+    begins = np.flatnonzero(np.concatenate([[True], ~on])) if len(rows) else np.zeros(0, np.int64)
+    ends = np.append(begins[1:], len(rows))[: len(begins)] - 1
+    stretches = np.stack([rows[begins, 2], rows[ends, 2] + SPAN, rows[begins, 3], rows[ends, 3] + SPAN], 1)
+    lengths = stretches[:, 1] - stretches[:, 0]
+    pair = np.flatnonzero(np.concatenate([[True], (np.diff(rows[begins, :2], axis=0) != 0).any(1)])) if len(rows) else begins
+    out = []
+    for a, b in zip(pair, np.append(pair[1:], len(begins))):
+        doc_id, other_id = rows[begins[a], :2].tolist()
+        out += [(doc_id, other_id, stretches[a:b][own].ravel().tolist()) for own in chain(stretches[a:b]) if lengths[a:b][own].sum() >= SPAN + MATCHES - 1]
+    columns = list(zip(*out, strict=True)) or [()] * 3
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "other_id", "stretches"])
 
 
 def _equal_in_order(a: np.ndarray, b: np.ndarray) -> int:
@@ -320,6 +253,25 @@ def _aligned(chains: DataFrame, documents: DataFrame, min_words: int, min_equal:
     return pairs.select("doc_id", "other_id", "chains", "text_a", "text_b").mapInArrow(aligned, ", ".join(f"{n} long" for n in names))
 
 
+def _copies(documents: DataFrame) -> DataFrame:
+    """Documents whose whole text one of smaller id has too: (doc_id, other_id), as a written table."""
+    spark = documents.sparkSession
+    path = fresh_work_path(spark, "copies")
+    key = [F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.octet_length("text").alias("c")]
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", *key)
+    first = texts.groupBy("a", "b", "c").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last")).where("last > other_id")
+    texts.join(first, ["a", "b", "c"]).where("doc_id > other_id").select("doc_id", "other_id").distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _copied_passages(documents: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
+    """Whole texts as passages of copies and their originals, a row for each side."""
+    count = F.regexp_count("text", F.lit(PLAIN_WORD)).cast("long")
+    sized = copies.join(documents.select("doc_id", count.alias("n")).distinct(), "doc_id").where(F.col("n") >= min_words)
+    side = lambda own, other: F.struct(F.col(own).alias("doc_id"), F.lit(0).cast("long").alias("start"), F.col("n").alias("end"), F.col(other).alias("other_id"), F.lit(0).cast("long").alias("other_start"), F.col("n").alias("other_end"), F.col("n").alias("equal_words"))
+    return sized.select(F.inline(F.array(side("doc_id", "other_id"), side("other_id", "doc_id"))))
+
+
 def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float = 0.8) -> DataFrame:
     """Find passages that documents share, word for word or nearly so.
 
@@ -332,42 +284,21 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
     do null, empty and shorter texts, and rows without doc_id. Rows that share
     a doc_id are one document. Other columns are ignored, whatever their names.
 
-    Every occurrence of a long seed is matched with the document of smallest
-    id that has it, not with every other, so a passage in very many documents
-    costs one match for each of them; every such document is reported with
-    that one, and that one with each of them. What lies outside the passages
-    found is then matched by short seeds, first with few and then with ever
-    more of the documents that have them, until no seed is left that can lead
-    to another passage. A part of a passage that is already reported is not
-    reported again with each further document.
+    Documents with equal texts are matched with the one of smallest id only,
+    as one passage, and that one stands for them in all other passages. An
+    occurrence of a seed is matched with two documents at most, however many
+    have it (see ``seed_matches``). So every document with a passage is
+    reported with some that have it too, not with all of them, and work grows
+    with the text.
     """
-    spark = documents.sparkSession
-
-    def passages_of(chains: DataFrame) -> DataFrame:
-        path = fresh_work_path(spark, "passages")
-        _aligned(chains, documents, min_words, min_equal).write.parquet(path)
-        return spark.read.parquet(path)
-
-    matches = _matches(_seeds(documents))
-    chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "word", "other_word")
-    found = passages_of(chains.mapInArrow(_chain_pairs, CHAINS))
-
-    size, enough = seed_size(min_words, min_equal)
-    window, parts = min_words - size + 1, part_count(documents)
-    path = fresh_work_path(spark, "shared-seeds")
-    shared_seeds(documents, size, parts).write.parquet(path)
-    seeds = spark.read.parquet(path)
+    copies = _copies(documents)
+    passages = _copied_passages(documents, copies, min_words)
+    single = documents.select("doc_id", "text").join(copies.select("doc_id"), "doc_id", "left_anti")
+    matches = seed_matches(single, min_words, part_count(documents))
 
     def chained(table: pa.Table) -> pa.Table:
-        batches = list(_chain_pairs([sorted_matches(table, window)], size, MATCHES + size - 1))
-        return pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("stretches", pa.list_(pa.int64()))]))
+        matched = sorted_matches(table, min_words)
+        return pa.Table.from_batches([_chain_pairs(np.stack([c.to_numpy().astype(np.int64) for c in matched.columns], 1))])
 
-    limit = FIRST_PARTNERS
-    while True:
-        matches, frequent = left_matches(seeds, found, size, window, enough, parts, limit)
-        if not frequent:
-            return found
-        found = found.union(passages_of(matches.groupBy("target").applyInArrow(chained, CHAINS))).distinct()
-        if frequent <= limit:
-            return found
-        limit *= FIRST_PARTNERS
+    chains = matches.groupBy("target").applyInArrow(chained, CHAINS)
+    return _aligned(chains, documents, min_words, min_equal).distinct().union(passages)
