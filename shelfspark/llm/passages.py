@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.near_duplicates import texts_of
-from shelfspark.llm.shared_seeds import MATCHES, SPAN, part_count, seed_matches, sorted_matches
-from shelfspark.llm.words import PLAIN_WORDS, Words, byte_slices, text_blocks
+from shelfspark.llm.shared_seeds import SPAN, part_count, seed_matches, sorted_matches
+from shelfspark.llm.words import PLAIN_WORDS, U64, Words, byte_slices, text_blocks
 from shelfspark.session import fresh_work_path
 
 #: A gap of so many words in both texts costs a chain as much as a seed brings.
@@ -18,6 +17,8 @@ GAP = 32
 MISMATCH = -3
 #: So many words may differ in a row there.
 RESUME = 8
+#: Word ranges are rounded to so many words.
+ROUND = 32
 #: The same words as ``PLAIN_WORDS``.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CHAINS = "doc_id long, other_id long, stretches array<long>"
@@ -83,10 +84,10 @@ def chain(stretches: np.ndarray) -> list[list[int]]:
     return chains
 
 
-def _chain_pairs(rows: np.ndarray) -> pa.RecordBatch:
+def _chain_pairs(rows: np.ndarray, least: int) -> pa.RecordBatch:
     """Chain the sorted matches (doc_id, other_id, word, other_word) of each pair of documents.
 
-    Chains of stretches that hold fewer than ``MATCHES`` seeds are dropped.
+    Chains whose stretches have fewer than ``least`` words are dropped.
     """
     same = (np.diff(rows[:, 0]) == 0) & (np.diff(rows[:, 1]) == 0)
     step = np.diff(rows[:, 2])
@@ -99,7 +100,7 @@ def _chain_pairs(rows: np.ndarray) -> pa.RecordBatch:
     out = []
     for a, b in zip(pair, np.append(pair[1:], len(begins))):
         doc_id, other_id = rows[begins[a], :2].tolist()
-        out += [(doc_id, other_id, stretches[a:b][own].ravel().tolist()) for own in chain(stretches[a:b]) if lengths[a:b][own].sum() >= SPAN + MATCHES - 1]
+        out += [(doc_id, other_id, stretches[a:b][own].ravel().tolist()) for own in chain(stretches[a:b]) if lengths[a:b][own].sum() >= least]
     columns = list(zip(*out, strict=True)) or [()] * 3
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))], ["doc_id", "other_id", "stretches"])
 
@@ -224,33 +225,61 @@ def align(a: np.ndarray, b: np.ndarray, stretches: np.ndarray, min_words: int, m
     return found
 
 
+def _word_slices(documents: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The words of documents in a written table of ranges (doc_id, low, high): those columns, and 32-bit hashes of the words."""
+
+    def cut(batches):
+        for part in byte_slices(batches, 1, size=1 << 20):
+            (_, data, bounds), = text_blocks([part], max_bytes=1 << 62)
+            words = Words(data, bounds, PLAIN_WORDS, lower=True)
+            hashes = (words.hashes() >> U64(32)).astype(np.uint32)
+            rows = []
+            for i, (doc_id, own) in enumerate(zip(part.column(0).to_pylist(), part.column(2).to_pylist(), strict=True)):
+                text = hashes[words.first[i] : words.first[i + 1]]
+                rows += [(doc_id, r["low"], r["high"], text[r["low"] : r["high"]].tobytes()) for r in own]
+            for at in range(0, len(rows), 5000):
+                columns = zip(*rows[at : at + 5000], strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "low", "high", "words"])
+
+    wanted = ranges.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    return documents.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "ranges").mapInArrow(cut, "doc_id long, low long, high long, words binary")
+
+
 def _aligned(chains: DataFrame, documents: DataFrame, min_words: int, min_equal: float) -> DataFrame:
-    """The passages along chains (doc_id, other_id, stretches), a row for each side."""
+    """The passages along chains (doc_id, other_id, stretches), a row for each side.
+
+    Only the words around a chain are brought together, never whole texts: a
+    long text may share something with very many documents. The ranges are
+    rounded, so that chains to one passage of a document ask for the same.
+    """
     spark = documents.sparkSession
     path = fresh_work_path(spark, "chains")
-    chains.groupBy("doc_id", "other_id").agg(F.collect_list("stretches").alias("chains")).write.parquet(path)
+    low = lambda first: F.greatest(F.floor((first - min_words) / ROUND) * ROUND, F.lit(0))
+    high = lambda last: F.ceil((last + min_words) / ROUND) * ROUND
+    ends = {"low": low(F.col("stretches")[0]), "high": high(F.element_at("stretches", -3)), "other_low": low(F.col("stretches")[2]), "other_high": high(F.element_at("stretches", -1))}
+    chains.withColumns(ends).write.parquet(path)
+    chains = spark.read.parquet(path)
+    ranges = chains.select("doc_id", "low", "high").union(chains.select("other_id", "other_low", "other_high")).distinct()
+    path = fresh_work_path(spark, "word-slices")
+    _word_slices(documents, ranges).write.parquet(path)
+    slices = spark.read.parquet(path)
 
     def aligned(batches):
-        for part in byte_slices(batches, 3, 4, size=1 << 20):
-            n = part.num_rows
-            texts = pa.RecordBatch.from_arrays([pa.concat_arrays([part.column(3), part.column(4)])], ["text"])
-            (_, data, bounds), = text_blocks([texts], max_bytes=1 << 62)
-            words = Words(data, bounds, PLAIN_WORDS, lower=True)
-            hashes, own = words.hashes(), words.first
+        for batch in batches:
             rows = []
-            for i, (doc_id, other_id, chains) in enumerate(zip(*(part.column(c).to_pylist() for c in range(3)), strict=True)):
-                a, b = hashes[own[i] : own[i + 1]], hashes[own[n + i] : own[n + i + 1]]
-                found = {passage for c in chains for passage in align(a, b, np.array(c).reshape(-1, 4), min_words, min_equal)}
-                for start, end, other_start, other_end, equal in sorted(found):
-                    rows += [(doc_id, start, end, other_id, other_start, other_end, equal), (other_id, other_start, other_end, doc_id, start, end, equal)]
+            for doc_id, other_id, stretches, low, other_low, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                shift = np.array([low, low, other_low, other_low])
+                found = align(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), np.array(stretches).reshape(-1, 4) - shift, min_words, min_equal)
+                for start, end, other_start, other_end, equal in found:
+                    own, other = (doc_id, start + low, end + low), (other_id, other_start + other_low, other_end + other_low)
+                    rows += [(*own, *other, equal), (*other, *own, equal)]
             columns = list(zip(*rows, strict=True)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     names = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "equal_words"]
-    pairs = spark.read.parquet(path)
-    texts = texts_of(documents, pairs.select("doc_id").union(pairs.select("other_id")))
-    pairs = pairs.join(texts.withColumnRenamed("text", "text_a"), "doc_id").join(texts.toDF("other_id", "text_b"), "other_id")
-    return pairs.select("doc_id", "other_id", "chains", "text_a", "text_b").mapInArrow(aligned, ", ".join(f"{n} long" for n in names))
+    both = chains.join(slices, ["doc_id", "low", "high"]).join(slices.toDF("other_id", "other_low", "other_high", "other_words"), ["other_id", "other_low", "other_high"])
+    both = both.select("doc_id", "other_id", "stretches", "low", "other_low", "words", "other_words")
+    return both.mapInArrow(aligned, ", ".join(f"{n} long" for n in names))
 
 
 def _copies(documents: DataFrame) -> DataFrame:
@@ -298,7 +327,7 @@ def shared_passages(documents: DataFrame, min_words: int = 50, min_equal: float
 
     def chained(table: pa.Table) -> pa.Table:
         matched = sorted_matches(table, min_words)
-        return pa.Table.from_batches([_chain_pairs(np.stack([c.to_numpy().astype(np.int64) for c in matched.columns], 1))])
+        return pa.Table.from_batches([_chain_pairs(np.stack([c.to_numpy().astype(np.int64) for c in matched.columns], 1), min_words // 3)])
 
     chains = matches.groupBy("target").applyInArrow(chained, CHAINS)
     return _aligned(chains, documents, min_words, min_equal).distinct().union(passages)
