@@ -211,3 +211,14 @@ def test_first_of_tied_loadings_is_positive(spark):
         shares = np.random.default_rng(seed).random(9).tolist()
         fit = segment.fit_pca(_features(spark, [(x, 1 - x) for x in shares]), 2)
         assert fit.axes[0, 0] > 0
+
+
+def test_passes_over_few_points_take_few_tasks(spark):
+    context = spark.sparkContext
+    points = spark.range(600).select(F.array(F.rand(1), F.rand(2)).alias("x")).repartition(60)
+    context.setJobGroup("few points", "k-means over 600 points in 60 partitions")
+    segment.kmeans_sweep(points, 2, 12, seed=3)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("few points") for s in tracker.getJobInfo(j).stageIds]
+    assert 60 <= sum(s.numTasks for s in stages if s) < 900
