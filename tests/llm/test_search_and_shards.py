@@ -1,6 +1,8 @@
 """Lexical search against a brute-force ranking, and sharding against its rules."""
 
+import glob
 import math
+import os
 import re
 from collections import Counter
 
@@ -103,3 +105,14 @@ def test_document_shards_of_odd_tables(spark, odd):
         data = (texts[r.doc_id] or "").encode()
         assert (r.size, r.text_crc32, r.law) == (len(data) + 1, zlib.crc32(data), "key") or r.doc_id is None
         assert r.grown_shard in (r.shard, 16)
+
+
+def test_document_shards_hold_whole_documents(spark, odd):
+    from shelfspark.session import work_path
+
+    queries.document_shards(spark, odd).count()
+    documents = spark.read.parquet(f"{odd}/documents.parquet")
+    written = max(glob.glob(work_path(spark, "document-shards").removeprefix("file:") + "/*"), key=os.path.getmtime)
+    columns = sorted(documents.columns)
+    assert {f"shard={i}" for i in range(16)} >= {name for name in os.listdir(written) if name.startswith("shard=")} != set()
+    assert sorted(map(repr, spark.read.parquet(written).select(columns).collect())) == sorted(map(repr, documents.select(columns).collect()))
