@@ -222,3 +222,11 @@ def test_passes_over_few_points_take_few_tasks(spark):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("few points") for s in tracker.getJobInfo(j).stageIds]
     assert 60 <= sum(s.numTasks for s in stages if s) < 900
+
+
+def test_silhouette_copies_no_points_through_a_shuffle(spark, capsys):
+    rng = np.random.default_rng(4)
+    result = segment.silhouette(_points(spark, rng.normal(size=(40, 2)), rng.integers(0, 3, size=40)), block_size=8)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "explode" not in plan
