@@ -107,12 +107,12 @@ def test_document_shards_of_odd_tables(spark, odd):
         assert r.grown_shard in (r.shard, 16)
 
 
-def test_document_shards_hold_whole_documents(spark, odd):
+def test_document_shards_hold_whole_documents(spark, scratch):
     from shelfspark.session import work_path
 
-    queries.document_shards(spark, odd).count()
-    documents = spark.read.parquet(f"{odd}/documents.parquet")
+    documents = spark.createDataFrame([(i, None if i % 7 == 0 else f"text {i} " * (i % 5), f"source {i % 3}") for i in range(400)], "doc_id long, text string, source string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    assert queries.document_shards(spark, scratch).count() == 400
     written = max(glob.glob(work_path(spark, "document-shards").removeprefix("file:") + "/*"), key=os.path.getmtime)
-    columns = sorted(documents.columns)
-    assert {f"shard={i}" for i in range(16)} >= {name for name in os.listdir(written) if name.startswith("shard=")} != set()
-    assert sorted(map(repr, spark.read.parquet(written).select(columns).collect())) == sorted(map(repr, documents.select(columns).collect()))
+    assert {name for name in os.listdir(written) if name.startswith("shard=")} == {f"shard={i}" for i in range(16)}
+    assert sorted(map(repr, spark.read.parquet(written).select(documents.columns).collect())) == sorted(map(repr, documents.collect()))
