@@ -230,3 +230,20 @@ def test_silhouette_copies_no_points_through_a_shuffle(spark, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" in plan and "explode" not in plan
+
+
+def test_passes_over_many_points_are_few_and_end_at_a_fixed_point(spark, monkeypatch):
+    monkeypatch.setattr(segment, "NEAR_VALUES", 6000)  # a tenth of the points
+    points = spark.range(20_000).select("id", F.array(F.rand(1), F.rand(2)).alias("x")).repartition(4)
+    context = spark.sparkContext
+    context.setJobGroup("many points", "k-means over even points, whose clusters settle slowly")
+    curve, fits, kept = segment.kmeans_sweep(points, 2, 12, seed=3)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("many points")) < 90
+    x = np.array([r.x for r in kept.collect()])
+    for k, fit in fits.items():
+        distance = ((x[:, None] - np.array(fit.centers)) ** 2).sum(axis=2)
+        label = distance.argmin(axis=1)
+        assert np.bincount(label, minlength=k).tolist() == fit.sizes
+        assert np.array([x[label == j].mean(axis=0) for j in range(k)]) == pytest.approx(np.array(fit.centers), abs=1e-9)
+        assert dict(curve)[k] == pytest.approx(distance.min(axis=1).sum())
