@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.segment import CANDIDATES_PER_CLUSTER, SEED_ROUNDS, _squared_distances, _start
+from shelfspark.operators.segment import CANDIDATES_PER_CLUSTER, SEED_ROUNDS, _squared_distances, _start, in_tasks, lloyd_sweep, near_share, packed_points
 from shelfspark.session import fresh_work_path
 
 Centers = dict[tuple[int, int], np.ndarray]
@@ -110,51 +110,6 @@ def _starts(spark, candidates: dict, wanted: list[tuple[int, int]], seed: int, a
     return {(r.g, r.k): np.array(r.centers) for r in tasks.mapInPandas(start, "g int, k int, centers array<array<double>>").collect()}
 
 
-def _assigned(centers: Centers, dims: int):
-    """Per task: for each group and k, every cluster's count, squared distances and coordinate sums."""
-
-    def run(batches):
-        totals = {key: np.zeros((len(c), dims + 2)) for key, c in centers.items()}
-        for pdf in batches:
-            for group, rows in pdf.groupby("g"):
-                x, n = np.stack(rows["x"].to_numpy()), rows["n"].to_numpy(float)
-                for key in (key for key in centers if key[0] == group):
-                    distance = _squared_distances(x, centers[key])
-                    nearest = distance.argmin(axis=1)
-                    np.add.at(totals[key], nearest, np.column_stack([n, n * distance.min(axis=1), x * n[:, None]]))
-        rows = [(g, k, j, sums.tolist()) for (g, k), of in totals.items() for j, sums in enumerate(of) if sums[0]]
-        yield pd.DataFrame(rows, columns=["g", "k", "cluster", "sums"])
-
-    return run
-
-
-def _iterate(points: DataFrame, centers: Centers, dims: int, max_iter: int) -> tuple[Centers, dict[tuple[int, int], float]]:
-    """Lloyd iterations for all groups and k together, one pass over the points each, until every partition stays.
-
-    Returns the centers and costs of those that end without an empty cluster.
-    """
-    done, costs, active = {}, {}, {key: c[np.lexsort(c.T[::-1])] for key, c in centers.items()}
-    total = F.array(*[F.sum(F.col("sums")[i]) for i in range(dims + 2)]).alias("sums")
-    for _ in range(max_iter):
-        if not active:
-            break
-        found: dict[tuple[int, int], np.ndarray] = {key: np.zeros((len(c), dims + 2)) for key, c in active.items()}
-        for r in points.mapInPandas(_assigned(active, dims), "g int, k int, cluster int, sums array<double>").groupBy("g", "k", "cluster").agg(total).collect():
-            found[r.g, r.k][r.cluster] = r.sums
-        following = {}
-        for key, sums in found.items():
-            filled = sums[:, 0] > 0
-            new = active[key].copy()
-            new[filled] = sums[filled, 2:] / sums[filled, :1]
-            if np.allclose(new, active[key], rtol=1e-12, atol=1e-12):
-                if filled.all():
-                    done[key], costs[key] = new, float(sums[:, 1].sum())
-            else:
-                following[key] = new[np.lexsort(new.T[::-1])]
-        active = following
-    return done, costs
-
-
 def segment_groups(vectors: DataFrame, group: str, dims: int, n_components: int = 2, k_max: int = 25, seed: int = 7, max_iter: int = 300, attempts: int = 5) -> tuple[DataFrame, DataFrame]:
     """Segments each group of vectors by itself: (segments, curves).
 
@@ -179,14 +134,17 @@ def segment_groups(vectors: DataFrame, group: str, dims: int, n_components: int
     scores = written(numbered.join(axes, "g").select(*keys, group, "g", F.transform("axes", score).alias("x")), "group-scores")
 
     points = written(scores.groupBy("g", "x").agg(F.count("*").alias("n")), "group-points")
-    most = {r.g: min(k_max, r["count"]) for r in points.groupBy("g").count().collect()}
+    counts = {r.g: r["count"] for r in points.groupBy("g").count().collect()}
+    most = {g: min(k_max, n) for g, n in counts.items()}
+    packed = packed_points(in_tasks(points, sum(counts.values()), "g", "x"))
     candidates = _candidates(points, k_max, seed)
     pending = [(g, k) for g, top in most.items() for k in range(1, top + 1)]
     centers, costs = {}, {}
     for attempt in range(attempts):
         if pending:
-            found, cost = _iterate(points, _starts(spark, candidates, pending, seed, attempt), n_components, max_iter)
-            centers, costs = centers | found, costs | cost
+            found = lloyd_sweep(packed, n_components, _starts(spark, candidates, pending, seed, attempt), near_share(sum(counts.values()), n_components), max_iter)
+            found = {key: fit for key, fit in found.items() if fit is not None and min(fit.sizes) > 0}
+            centers, costs = centers | {key: np.array(fit.centers) for key, fit in found.items()}, costs | {key: fit.sse for key, fit in found.items()}
             pending = [key for key in pending if key not in centers]
     if pending:
         raise RuntimeError(f"k-means found no partition without empty clusters for (group, k) {sorted(pending)[:10]}")
