@@ -109,3 +109,16 @@ def test_long_workbooks_keep_stores_with_gaps(spark):
     assert sales == {(7, "HILLCREST"): Decimal("1.25"), (7, "OAKMILL"): Decimal("2.00")}
     brands = {r["product"]: r["brand"] for r in books.product_brands().collect()}
     assert brands == {"NUT - Hill Crest": "HILLCREST", "NUT - Oak Mill": "OAKMILL", "NUT": None}
+
+
+def test_page_rows_do_not_depend_on_batches_and_need_no_window(spark, small, capsys):
+    words = spark.read.parquet(f"{small}/pog_words.parquet").limit(3000)
+    whole = sorted(page_rows(words).collect())
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted(page_rows(words).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    page_rows(words).explain()
+    assert "Window" not in capsys.readouterr().out
