@@ -1,7 +1,7 @@
 """Keep brand space per planogram current while planogram word boxes arrive.
 
 Word boxes are read as a file stream. Each micro-batch is written to a word
-store partitioned by planogram key and batch id; a replayed batch overwrites
+store partitioned by key bucket and batch id; a replayed batch overwrites
 its own partitions, so a restart from the stream checkpoint neither loses
 nor double-counts rows. The brand space of every planogram touched by the
 batch is then recomputed from all of its stored words (rows of one file may
@@ -23,6 +23,8 @@ from shelfspark.sources.items import item_master
 from shelfspark.sources.layouts import PlanogramLayout
 from shelfspark.sources.planograms import listing_lines
 
+# Planogram keys are dealt to so many folders: one for each key would mean small files without number.
+BUCKETS = 64
 WORD_SCHEMA = "file string, page int, x0 double, x1 double, y double, text string"
 
 
@@ -79,19 +81,20 @@ class PlanogramSpaceStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("dbkey", planogram_key("file")).where(F.col("dbkey").isNotNull())
+        keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("dbkey"), F.lit(BUCKETS)).cast("int"))
         (
             keyed.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dbkey", "batch_id")
+            .partitionBy("bucket", "batch_id")
             .parquet(self.words_path)
         )
-        touched = keyed.select("dbkey").distinct().persist()
-        if touched.isEmpty():
+        touched = keyed.select("dbkey", "bucket").distinct().persist()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        if not buckets:
             touched.unpersist()
             return
-        # Joining on the touched keys lets dynamic partition pruning read only their folders.
-        words = self.spark.read.parquet(self.words_path).join(touched, "dbkey", "left_semi")
+        words = self.spark.read.parquet(self.words_path).where(F.col("bucket").isin(buckets)).join(touched, "dbkey", "left_semi")
         words = words.select("file", "page", "x0", "x1", "y", "text")
         fresh = brand_space(listing_linear_space(listing_lines(words, self.layout), self.master))
         kept = self.current(before=batch_id).join(touched, "dbkey", "left_anti")

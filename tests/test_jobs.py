@@ -69,6 +69,15 @@ def test_space_batches_can_be_processed_again(spark, small, scratch):
     assert results[1] == results[2] and len(results[0]) < len(results[1])
 
 
+def test_many_planograms_share_folders(spark, small, scratch):
+    raw = RawInputs(spark, small)
+    words = spark.range(300).selectExpr("concat('many-', id, '.pdf') as file", "1 as page", "5D as x0", "6D as x1", "7D as y", "'word' as text")
+    stream = PlanogramSpaceStream(spark, f"{scratch}/many", raw.item_dims, raw.brand_aliases)
+    stream.process_batch(words, 0)
+    assert spark.read.parquet(stream.words_path).select("dbkey").distinct().count() == 300
+    assert len(glob.glob(f"{stream.words_path}/*=*")) <= 64
+
+
 def test_space_stream_restarts_without_loss_or_double_counting(spark, small, scratch):
     staged = os.path.join(scratch, "staged")
     _split_words(small, staged, 6)
