@@ -79,6 +79,12 @@ def test_shared_passages(spark):
     assert {r.doc_id for r in rows} == {0, 1, 2, 6, 7}
 
 
+def test_copies_are_passages_of_all_their_words(spark):
+    texts = ["Ünï-code, 2 words\x00more " * 12, "too short", None]
+    rows = passages.shared_passages(documents(spark, [*texts, *texts])).collect()
+    assert {tuple(r) for r in rows} == {(0, 0, 60, 3, 0, 60, 60), (3, 0, 60, 0, 0, 60, 60)}
+
+
 def test_chains_follow_both_texts():
     stretches = np.array([[0, 10, 50, 60], [12, 30, 62, 80], [32, 40, 5, 13], [45, 60, 95, 110], [400, 420, 450, 470]])
     assert sorted(map(tuple, passages.chain(stretches))) == [(0, 1, 3), (2,), (4,)]
