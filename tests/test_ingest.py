@@ -2,9 +2,12 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
+
 from shelfspark.functions.brands import BrandCanon
 from shelfspark.sources.layouts import PlanogramLayout
-from shelfspark.sources.planograms import listing_lines, page_rows
+from shelfspark.sources.planograms import _rebuild, listing_lines, page_rows
+from shelfspark.sources.tables import RawInputs
 from shelfspark.sources.workbooks import SalesWorkbooks, store_attributes_from, store_sales_from
 
 HEADER = ["Pos", "UPC#", "Item", "Size", "Fac...", "Long Description", "Shelf", "Notch", "Width", "Height", "Depth", "Cap", "Merch"]
@@ -122,3 +125,17 @@ def test_page_rows_do_not_depend_on_batches_and_need_no_window(spark, small, cap
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
     page_rows(words).explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_pages_whose_hashes_are_equal_stay_apart():
+    words = [("/a-1.pdf", 1, 10.0, 5.0, "b"), ("/a-2.pdf", 1, 10.0, 5.0, "c"), ("/a-1.pdf", 1, 10.0, 5.0, "a"), ("/a-1.pdf", 2, 10.0, float("nan"), "d")]
+    table = pa.table({**dict(zip(("file", "page", "x0", "y", "text"), map(list, zip(*words)))), "key": [7] * 4})
+    rows = _rebuild(table, PlanogramLayout()).to_pylist()
+    assert sorted((r["file"], r["page"], r["row_no"], r["cells"][0]) for r in rows) == [("/a-1.pdf", 1, 0, "a b"), ("/a-1.pdf", 2, 0, "d"), ("/a-2.pdf", 1, 0, "c")]
+
+
+def test_sales_rows_are_read_once_for_stores_and_sales(spark, small, capsys):
+    tables = RawInputs(spark, small)
+    SalesWorkbooks(tables.sales_sheets, BrandCanon(tables.brand_aliases)).kept_rows().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("max(row_no") == 2  # repeats are dropped once, in two steps
