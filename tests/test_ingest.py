@@ -136,6 +136,7 @@ def test_pages_whose_hashes_are_equal_stay_apart():
 
 def test_sales_rows_are_read_once_for_stores_and_sales(spark, small, capsys):
     tables = RawInputs(spark, small)
-    SalesWorkbooks(tables.sales_sheets, BrandCanon(tables.brand_aliases)).kept_rows().explain()
+    rows = tables.sales_sheets.where("sheet_no > -7")  # no other query keeps these in memory
+    SalesWorkbooks(rows, BrandCanon(tables.brand_aliases)).kept_rows().explain()
     plan = capsys.readouterr().out
     assert plan.count("max(row_no") == 2  # repeats are dropped once, in two steps
