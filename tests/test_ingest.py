@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from shelfspark.functions.brands import BrandCanon
 from shelfspark.sources.layouts import PlanogramLayout
-from shelfspark.sources.planograms import _rebuild, listing_lines, page_rows
+from shelfspark.sources.planograms import _packed, _rebuild, _unpacked, listing_lines, page_rows
 from shelfspark.sources.tables import RawInputs
 from shelfspark.sources.workbooks import SalesWorkbooks, store_attributes_from, store_sales_from
 
@@ -134,6 +134,14 @@ def test_pages_whose_hashes_are_equal_stay_apart():
     assert sorted((r["file"], r["page"], r["row_no"], r["cells"][0]) for r in rows) == [("/a-1.pdf", 1, 0, "a b"), ("/a-1.pdf", 2, 0, "d"), ("/a-2.pdf", 1, 0, "c")]
 
 
+def test_words_of_a_page_travel_as_one_row():
+    words = [("/a-1.pdf", 1, 1.0, 5.0, "a", 9), ("/a-2.pdf", 1, None, 5.0, "b", 7), ("/a-1.pdf", 1, 2.0, 6.0, None, 9), (None, 1, 3.0, 7.0, "c", 7)]
+    names = ["file", "page", "x0", "y", "text", "key"]
+    pages = list(_packed([pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*words)], names)]))
+    assert sorted((r["file"] or "", r["text"]) for r in pages[0].to_pylist()) == [("", ["c"]), ("/a-1.pdf", ["a", None]), ("/a-2.pdf", ["b"])]
+    assert sorted(map(str, _unpacked(pages).to_pylist())) == sorted(str(dict(zip(names, w))) for w in words)
+
+
 def test_sales_rows_are_read_once_for_stores_and_sales(spark, small, capsys):
     tables = RawInputs(spark, small)
     rows = tables.sales_sheets.where("sheet_no > -7")  # no other query keeps these in memory
