@@ -57,12 +57,14 @@ def build_store_brand_tables(analysis: ShelfAnalysis, out: str) -> dict[str, Dat
     """Extraction job: raw inputs to the brand metrics table and its intermediate tables.
 
     Writes listing lines, brand space, store sales, stores, the store
-    planogram table and brand metrics; also writes the two exception lists
+    planogram table and brand metrics. The later tables are made from the
+    listing lines as written, so planograms are read once. Also writes the two exception lists
     (files whose name gives no key, listing lines whose UPC is missing from
     the item master) and logs their sizes. Neither is fatal.
     """
     tables: dict[str, DataFrame] = {}
-    tables["listing_lines"] = write_table(analysis.listing_lines, posixpath.join(out, "listing_lines"))
+    analysis.listing_lines = write_table(analysis.listing_lines, posixpath.join(out, "listing_lines"))
+    tables["listing_lines"] = analysis.listing_lines
     tables["brand_space"] = write_table(analysis.brand_space, posixpath.join(out, "brand_space"))
     tables["store_sales"] = write_table(analysis.store_sales, posixpath.join(out, "store_sales"))
     tables["stores"] = write_table(analysis.store_attributes, posixpath.join(out, "stores"))

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfspark import queries as q
-from shelfspark.plans.jobs import export_by_cluster, export_reports
+from shelfspark.plans.jobs import build_store_brand_tables, export_by_cluster, export_reports
 from shelfspark.sources.catalog_tables import append_assignments, create_assignment_table
 from shelfspark.sources.tables import RAW_TABLES, RawInputs
 from shelfspark.streaming.metrics_upsert import BrandMetricsUpsert
@@ -108,6 +108,14 @@ def test_metrics_upsert_ends_equal_to_the_batch_table(spark, small, scratch):
     assert normalised(final.collect()) == normalised(want.collect())
 
 
+def test_extraction_job_reads_planograms_once(spark, small, scratch):
+    analysis = q.analysis(spark, small)
+    tables = build_store_brand_tables(analysis, scratch)
+    assert all(scratch in f for f in analysis.listing_lines.inputFiles())
+    assert not any("pog_words" in f for f in analysis.linear_space.inputFiles())
+    assert normalised(tables["brand_space"].collect()) == normalised(q.brand_space(spark, small).collect())
+
+
 def test_streams_read_tables_that_are_folders_of_part_files(spark, small, scratch):
     raw = RawInputs(spark, small)
     for table in RAW_TABLES:
