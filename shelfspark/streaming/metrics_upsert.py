@@ -1,9 +1,9 @@
 """Keep the brand metrics table current while raw rows of all five inputs arrive.
 
-The five inputs are read as file streams and merged into one stream of
-(table, row as JSON) records, so a single checkpoint orders all arrivals.
-Each micro-batch is appended to a per-table store (partitioned by table and
-batch id, a replay overwriting its own partitions). The brand metrics of all
+The five inputs are read as file streams and merged into one stream with a
+typed column for the rows of each, so a single checkpoint orders all arrivals.
+Each micro-batch is written to a store as it is read, in a folder of its own
+that a replay overwrites. The brand metrics of all
 input seen so far are then recomputed and merged into the kept table by key
 (store_id, dbkey, brand): new keys are inserted, changed rows updated, and
 keys whose store row vanished deleted. Each merge writes a new version, so
@@ -37,8 +37,9 @@ class BrandMetricsUpsert:
         self.schemas = schemas
         self.config = config
 
-    def store_path(self, table: str) -> str:
-        return posixpath.join(self.state_dir, "store", table)
+    @property
+    def store_path(self) -> str:
+        return posixpath.join(self.state_dir, "store")
 
     @property
     def metrics_path(self) -> str:
@@ -48,23 +49,12 @@ class BrandMetricsUpsert:
         return latest_version(self.spark, self.metrics_path)
 
     def _stored(self, table: str) -> DataFrame:
-        stored = stored_or_none(self.spark, self.store_path(table))
-        return self.spark.createDataFrame([], self.schemas[table]) if stored is None else stored.drop("batch_id")
+        """All rows of a table so far; other tables' rows are skipped by the statistics of the files."""
+        stored = stored_or_none(self.spark, self.store_path)
+        return self.spark.createDataFrame([], self.schemas[table]) if stored is None else stored.where(F.col("table") == table).select(f"{table}.*")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for table in RAW_TABLES:
-            rows = batch.where(F.col("table") == table).select(
-                F.from_json("row", self.schemas[table]).alias("r")
-            ).select("r.*")
-            (
-                rows.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(self.store_path(table))
-            )
-        batch.unpersist()
+        batch.write.mode("overwrite").parquet(posixpath.join(self.store_path, f"batch_id={batch_id}"))
         frames = {t: self._stored(t) for t in RAW_TABLES}
         analysis = ShelfAnalysis(RawInputs(self.spark, None, frames), self.config)
         fresh = analysis.brand_metrics.select(*METRIC_COLUMNS)
@@ -78,22 +68,27 @@ class BrandMetricsUpsert:
         fresh.write.mode("overwrite").parquet(posixpath.join(self.metrics_path, f"version={batch_id}"))
         analysis.release()
 
-    def run(self, folder: str, files_per_batch: int | None = None, sources: dict[str, str] | None = None) -> DataFrame:
-        """Stream every input table to the end of what is available, then
-        return the kept table. Each table is read from ``sources[table]`` (a
-        folder of its files) or else from '<table>.parquet' in ``folder``."""
+    def arrivals(self, folder: str, files_per_batch: int | None = None, sources: dict[str, str] | None = None) -> DataFrame:
+        """All inputs as one stream: the table's name, and a column for each table that holds its rows."""
         streams = []
         for table in RAW_TABLES:
             reader = self.spark.readStream.schema(self.schemas[table])
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             src = reader.parquet((sources or {}).get(table) or stream_path(folder, table))
-            streams.append(src.select(F.lit(table).alias("table"), F.to_json(F.struct("*")).alias("row")))
+            rows = [F.struct("*").alias(t) if t == table else F.lit(None).cast(self.schemas[t]).alias(t) for t in RAW_TABLES]
+            streams.append(src.select(F.lit(table).alias("table"), *rows))
         merged = streams[0]
         for s in streams[1:]:
             merged = merged.unionByName(s)
+        return merged
+
+    def run(self, folder: str, files_per_batch: int | None = None, sources: dict[str, str] | None = None) -> DataFrame:
+        """Stream every input table to the end of what is available, then
+        return the kept table. Each table is read from ``sources[table]`` (a
+        folder of its files) or else from '<table>.parquet' in ``folder``."""
         query = (
-            merged.writeStream.foreachBatch(self.process_batch)
+            self.arrivals(folder, files_per_batch, sources).writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", posixpath.join(self.state_dir, "checkpoint"))
             .trigger(availableNow=True)
             .start()

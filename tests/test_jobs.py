@@ -108,6 +108,13 @@ def test_metrics_upsert_ends_equal_to_the_batch_table(spark, small, scratch):
     assert normalised(final.collect()) == normalised(want.collect())
 
 
+def test_metrics_stream_keeps_the_types_of_its_rows(spark, small, scratch):
+    raw = RawInputs(spark, small)
+    schemas = {t: raw.table(t).schema for t in RAW_TABLES}
+    arrivals = BrandMetricsUpsert(spark, scratch, schemas, q.CATEGORY).arrivals(small)
+    assert {t: arrivals.schema[t].dataType.simpleString() for t in RAW_TABLES} == {t: s.simpleString() for t, s in schemas.items()}
+
+
 def test_extraction_job_reads_planograms_once(spark, small, scratch):
     analysis = q.analysis(spark, small)
     tables = build_store_brand_tables(analysis, scratch)
